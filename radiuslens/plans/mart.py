@@ -94,8 +94,10 @@ def hourly_reductions(grid: HourGrid, reductions: DataFrame) -> DataFrame:
     )
 
 
-def hourly_impact(grid: HourGrid, reductions: DataFrame, purchases: DataFrame) -> DataFrame:
-    """The corrected hourly mart (columns :data:`MART_COLUMNS`) over deduplicated ``purchases``."""
+def hourly_impact_exact(grid: HourGrid, reductions: DataFrame, purchases: DataFrame) -> DataFrame:
+    """The corrected mart with exact measures: ``revenue_exact`` (decimal), ``reduction_minutes``
+    and their weekly changes ``revenue_wow_exact`` and ``reduction_minutes_wow``, plus ``hour_idx``.
+    Reports that sum mart rows use these, so their totals stay exact."""
     cov = hourly_coverage(grid, reductions)
     null_long = F.lit(None).cast("long")
     null_money = F.lit(None).cast("decimal(28,2)")
@@ -119,21 +121,25 @@ def hourly_impact(grid: HourGrid, reductions: DataFrame, purchases: DataFrame) -
         F.coalesce(F.sum("cnt"), F.lit(0)).cast("long").alias("purchase_count"),
         F.coalesce(F.sum("rmin"), F.lit(0)).cast("long").alias("reduction_minutes"),
         F.coalesce(F.sum("rcnt"), F.lit(0)).cast("long").alias("reduction_count"),
-    ).where(F.col("_cov") == 1)
+    ).where(F.col("_cov") == 1).drop("_cov")
     with_change = period_change(
         per_hour,
         AREA,
         HOUR,
         {
-            "_rev_wow": "revenue_exact",
+            "revenue_wow_exact": "revenue_exact",
             "purchase_count_wow_variation": "purchase_count",
-            "_min_wow": "reduction_minutes",
+            "reduction_minutes_wow": "reduction_minutes",
             "reduction_count_wow_variation": "reduction_count",
         },
         lag_hours=WEEK_HOURS,
     )
-    out = with_change.join(grid.indexed(), on=HOUR, how="inner")
-    return out.select(
+    return with_change.join(grid.indexed(), on=HOUR, how="inner")
+
+
+def format_mart(exact: DataFrame) -> DataFrame:
+    """Public mart columns from :func:`hourly_impact_exact` output."""
+    return exact.select(
         surrogate_key("period_start", AREA).alias("delivery_area_per_hour_id"),
         "period_start",
         AREA,
@@ -142,13 +148,18 @@ def hourly_impact(grid: HourGrid, reductions: DataFrame, purchases: DataFrame) -
         "purchase_count",
         (F.col("reduction_minutes") / F.lit(60.0)).alias("reduction_duration"),
         "reduction_count",
-        F.col("_rev_wow").cast("double").alias("revenue_wow_variation"),
+        F.col("revenue_wow_exact").cast("double").alias("revenue_wow_variation"),
         "purchase_count_wow_variation",
-        (F.col("_min_wow") / F.lit(60.0)).alias("reduction_duration_wow_variation"),
+        (F.col("reduction_minutes_wow") / F.lit(60.0)).alias("reduction_duration_wow_variation"),
         "reduction_count_wow_variation",
     )
 
 
+def hourly_impact(grid: HourGrid, reductions: DataFrame, purchases: DataFrame) -> DataFrame:
+    """The corrected hourly mart (columns :data:`MART_COLUMNS`) over deduplicated ``purchases``."""
+    return format_mart(hourly_impact_exact(grid, reductions, purchases))
+
+
 def hourly_impact_as_written(grid: HourGrid, reductions: DataFrame, staged_purchases: DataFrame) -> DataFrame:
     """The original SQL's mart, computed without materialising its pairs.
 
@@ -231,8 +242,11 @@ class MartInputs:
     def reductions(self) -> DataFrame:
         return reduction_events(self.history)
 
+    def impact_exact(self) -> DataFrame:
+        return hourly_impact_exact(self.grid, self.reductions(), self.purchases)
+
     def impact(self) -> DataFrame:
-        return hourly_impact(self.grid, self.reductions(), self.purchases)
+        return format_mart(self.impact_exact())
 
 
 def hourly_impact_job(spark, tables_dir: str) -> DataFrame:
