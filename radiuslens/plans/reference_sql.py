@@ -20,8 +20,14 @@ def _fragment(name: str) -> str:
 
 def _expand(text: str) -> str:
     runs = _fragment("runs")
+    runs_until = runs.replace(
+        "WHERE delivery_area_id IS NOT NULL",
+        "WHERE event_started_timestamp <= TIMESTAMP '2025-05-15 12:00:00' AND delivery_area_id IS NOT NULL",
+        1,
+    )
     reductions = _fragment("reductions").replace("{runs}", runs)
     mart = _fragment("mart").replace("{reductions}", reductions)
+    text = text.replace("{runs_until}", runs_until)
     return text.replace("{mart}", mart).replace("{reductions}", reductions).replace("{runs}", runs)
 
 

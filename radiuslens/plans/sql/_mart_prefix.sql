@@ -41,3 +41,16 @@ red AS (
      AND date_trunc('minute', r.event_ended_timestamp) > h.period_start
     GROUP BY h.period_start, r.delivery_area_id
 )
+,
+m AS (
+    SELECT g.period_start, g.delivery_area_id, g.default_delivery_radius,
+           coalesce(rev.rev, 0) AS rev, coalesce(rev.cnt, 0) AS cnt,
+           coalesce(red.mins, 0) AS mins, coalesce(red.n, 0) AS n
+    FROM grid g
+    LEFT JOIN rev ON rev.period_start = g.period_start AND rev.delivery_area_id = g.delivery_area_id
+    LEFT JOIN red ON red.period_start = g.period_start AND red.delivery_area_id = g.delivery_area_id
+),
+mw AS (
+    SELECT m.*, m.rev - w.rev AS rev_wow
+    FROM m LEFT JOIN m w ON w.delivery_area_id = m.delivery_area_id AND w.period_start = m.period_start - INTERVAL 7 DAY
+)
