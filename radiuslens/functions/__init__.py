@@ -9,6 +9,7 @@ from radiuslens.functions.time import (
     minutes_between,
     nearest_hour,
     ntz_literal,
+    seconds_between,
     truncate_to_hour,
     truncate_to_minute,
 )
@@ -22,6 +23,7 @@ __all__ = [
     "minutes_between",
     "nearest_hour",
     "ntz_literal",
+    "seconds_between",
     "surrogate_key",
     "timestamp_text",
     "truncate_to_hour",

@@ -78,3 +78,16 @@ def ntz_literal(value) -> Column:
     """A ``timestamp_ntz`` literal from a ``datetime`` or ``'YYYY-MM-DD HH:MM:SS'`` text, without any zone."""
     text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
     return F.lit(text).cast("timestamp_ntz")
+
+
+def seconds_between(start, end) -> Column:
+    """Elapsed seconds (with fraction) from ``start`` to ``end``, computed from calendar fields."""
+    def secs(ts: Column) -> Column:
+        return (
+            _day_number(ts) * 86400
+            + F.hour(ts).cast("long") * 3600
+            + F.minute(ts).cast("long") * 60
+            + F.date_part(F.lit("SECOND"), ts).cast("double")
+        )
+
+    return secs(_col(end)) - secs(_col(start))

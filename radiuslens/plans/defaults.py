@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from radiuslens.functions import add_one_month, ntz_literal
 from radiuslens.operators.runs import carry_baseline, collapse_runs, flag_changes
 from radiuslens.plans.cleaning import AREA, RADIUS, TS, clean_radius_log
+from radiuslens.session import materialize
 from radiuslens.sources.tables import RawTables
 
 DEFAULT = "default_delivery_radius"
@@ -25,9 +26,9 @@ class RadiusHistory:
 
     def __init__(self, clean_log: DataFrame, min_minutes: int = MIN_MINUTES):
         self.clean_log = clean_log
-        self.events = flag_changes(clean_log, AREA, TS, RADIUS)
+        self.events = materialize(flag_changes(clean_log, AREA, TS, RADIUS))
         runs = collapse_runs(self.events, AREA, TS, RADIUS, min_minutes)
-        self.runs = carry_baseline(runs, AREA, RADIUS, DEFAULT)
+        self.runs = materialize(carry_baseline(runs, AREA, RADIUS, DEFAULT))
 
     @classmethod
     def from_raw(cls, raw_log: DataFrame) -> "RadiusHistory":

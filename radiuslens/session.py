@@ -37,3 +37,14 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     if df.limit(limit + 1).count() <= limit:
         return F.broadcast(df)
     return df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where one intermediate feeds several branches of a plan: it is computed once, its lineage
+    is cut (a lost executor re-reads the files instead of recomputing the windows), and the plans
+    built on it stay small.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
