@@ -134,6 +134,17 @@ class TableStore:
         parts = self._stage(name, df, partition_col)
         self._publish(name, df.schema, partition_col, parts)
 
+    def append(self, name: str, df: DataFrame) -> None:
+        """Add the rows of ``df`` to an unpartitioned table (creating it on first use)."""
+        m = self._manifest(name)
+        staged = self._stage(name, df, None)
+        if m is None:
+            self._publish(name, df.schema, None, {staged["all"]: staged["all"]})
+            return
+        parts = dict(m["parts"])
+        parts[staged["all"]] = staged["all"]
+        self._publish(name, df.schema, None, parts)
+
     def replace_partitions(self, name: str, df: DataFrame, partitions: list[str]) -> None:
         """Replace the listed partitions with the rows of ``df`` (all of which must fall in them).
 
