@@ -8,24 +8,58 @@ qualifying run at or before it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from radiuslens.functions import minutes_between
-from radiuslens.operators.sequence import day_bucket, with_forward_fill, with_neighbours, with_running_sum
+from radiuslens.operators.sequence import day_bucket, with_forward_fill
+
+_B = "_run_bucket"
 
 
 def flag_changes(log: DataFrame, key: str, ts: str, value: str) -> DataFrame:
     """Per event: ``previous_value``, ``next_ts`` (next event time, even if the value repeats),
     ``is_change`` (1 when the previous value exists and differs) and ``run_ordinal`` (0 for the
-    key's first run, rising by one at each change)."""
-    ev = with_neighbours(log, [key], ts, previous={"previous_value": value}, following={"next_ts": ts})
-    ev = ev.withColumn(
-        "is_change",
-        F.when(F.col("previous_value").isNotNull() & (F.col("previous_value") != F.col(value)), 1).otherwise(0),
+    key's first run, rising by one at each change).
+
+    One pass partitioned by (key, day): a window inside each day, then a one-row-per-(key, day)
+    summary that supplies each day's neighbours and the number of changes before it.
+    """
+    d = log.withColumn(_B, day_bucket(ts))
+    inner = Window.partitionBy(key, _B).orderBy(ts)
+    outer = Window.partitionBy(key).orderBy(_B)
+    prev = F.lag(F.col(value)).over(inner)
+    d = d.select(
+        *log.columns, _B,
+        prev.alias("_prev"),
+        F.lead(F.col(ts)).over(inner).alias("_next"),
+    )
+    d = d.withColumn("_chg", F.when(F.col("_prev").isNotNull() & (F.col("_prev") != F.col(value)), 1).otherwise(0))
+    d = d.withColumn("_cum", F.sum("_chg").over(inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    summary = d.groupBy(key, _B).agg(
+        F.min_by(value, ts).alias("_first_v"),
+        F.max_by(value, ts).alias("_last_v"),
+        F.min(ts).alias("_first_ts"),
+        F.sum("_chg").alias("_inside"),
     )
-    return with_running_sum(ev, [key], ts, "is_change", "run_ordinal").withColumn(
-        "run_ordinal", F.col("run_ordinal").cast("long")
+    summary = summary.select(
+        key, _B, "_inside",
+        F.lag("_last_v").over(outer).alias("_prev_last"),
+        F.lead("_first_ts").over(outer).alias("_next_first"),
+        F.when(F.lag("_last_v").over(outer).isNotNull() & (F.lag("_last_v").over(outer) != F.col("_first_v")), 1)
+        .otherwise(0).alias("_edge"),
+    )
+    summary = summary.withColumn(
+        "_before",
+        F.coalesce(F.sum(F.col("_inside") + F.col("_edge")).over(outer.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    )
+    d = d.join(summary, [key, _B], "left")
+    return d.select(
+        *log.columns,
+        F.coalesce(F.col("_prev"), F.col("_prev_last")).alias("previous_value"),
+        F.coalesce(F.col("_next"), F.col("_next_first")).alias("next_ts"),
+        F.when(F.col("_prev").isNull(), F.col("_edge")).otherwise(F.col("_chg")).alias("is_change"),
+        (F.col("_before") + F.col("_edge") + F.col("_cum")).cast("long").alias("run_ordinal"),
     )
 
 
@@ -34,19 +68,16 @@ def collapse_runs(events: DataFrame, key: str, ts: str, value: str, min_minutes:
 
     Columns: key, run_ordinal, value, run_start, run_end (next run's start, NULL for the last),
     last_event (the run's latest event time), event_count, duration_minutes (NULL when open) and
-    qualifies (duration over ``min_minutes``; never for the open last run). The next run is found
-    by an equi-join on (key, ordinal + 1), which spreads a hot key over many tasks.
+    qualifies (duration over ``min_minutes``; never for the open last run). A run ends where its
+    last event's successor starts, so no join between runs is needed.
     """
     runs = events.groupBy(key, "run_ordinal").agg(
         F.min(value).alias(value),
         F.min(ts).alias("run_start"),
         F.max(ts).alias("last_event"),
+        F.max_by("next_ts", ts).alias("run_end"),
         F.count(F.lit(1)).alias("event_count"),
     )
-    nxt = runs.select(
-        F.col(key).alias("_k"), (F.col("run_ordinal") - 1).alias("_o"), F.col("run_start").alias("run_end")
-    )
-    runs = runs.join(nxt, (runs[key] == nxt["_k"]) & (runs["run_ordinal"] == nxt["_o"]), "left").drop("_k", "_o")
     dur = minutes_between("run_start", "run_end")
     return runs.withColumn("duration_minutes", dur).withColumn(
         "qualifies", F.coalesce(F.col("duration_minutes") > F.lit(min_minutes), F.lit(False))
