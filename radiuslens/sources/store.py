@@ -1,9 +1,10 @@
 """Tables on shared storage that are replaced or upserted without readers ever seeing a partial write.
 
-Each table is a folder holding immutable data folders and a small JSON manifest naming which of
-them make up the current table, one per partition value. A write stages new data folders first
-and then replaces the manifest in one file rename, so a reader sees either the old or the new
-table, and a write interrupted part-way leaves the old table in place. An upsert rewrites only the
+Each table is a folder holding immutable data folders and numbered JSON manifests; the highest
+manifest names the data folders that make up the current table, one per partition value. A write
+stages new data folders first and then publishes the next manifest with one file rename, so a
+reader sees either the old or the new table, a write interrupted part-way leaves the old table in
+place, and nothing a reader might still use is ever deleted. An upsert rewrites only the
 partitions that hold changed keys; untouched partitions keep their files.
 """
 
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-MANIFEST = "_manifest.json"
+MANIFEST_PREFIX = "_manifest."
 _PART = "_part"
 
 
@@ -41,23 +42,29 @@ class _Fs:
         finally:
             stream.close()
 
+    def list_files(self, path: str) -> list[str]:
+        return [st.getPath().getName() for st in self.fs.listStatus(self._Path(path)) if st.isFile()]
+
     def list_dirs(self, path: str) -> list[str]:
         return [st.getPath().getName() for st in self.fs.listStatus(self._Path(path)) if st.isDirectory()]
 
     def unescape(self, value: str) -> str:
         return self._unescape(value)
 
-    def write_text_atomically(self, path: str, text: str) -> None:
-        tmp = f"{path}.{uuid.uuid4().hex}.tmp"
-        out = self.fs.create(self._Path(tmp), True)
+    def write_text_new(self, path: str, text: str) -> bool:
+        """Write ``text`` to ``path`` only if it does not exist yet: the text goes to a temporary
+        file that is renamed into place. Returns False when another writer took ``path`` first."""
+        tmp = self._Path(f"{path}.{uuid.uuid4().hex}.tmp")
+        out = self.fs.create(tmp, False)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
         target = self._Path(path)
-        if self.fs.exists(target):
-            self.fs.delete(target, False)
-        self.fs.rename(self._Path(tmp), target)
+        if not self.fs.exists(target) and self.fs.rename(tmp, target):
+            return True
+        self.fs.delete(tmp, False)
+        return False
 
 
 class TableStore:
@@ -73,15 +80,32 @@ class TableStore:
     def _dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _versions(self, name: str) -> list[int]:
+        folder = self._dir(name)
+        if not self._fs.exists(folder):
+            return []
+        return sorted(
+            int(n[len(MANIFEST_PREFIX):-len(".json")])
+            for n in self._fs.list_files(folder)
+            if n.startswith(MANIFEST_PREFIX) and n.endswith(".json")
+        )
+
+    def _manifest_path(self, name: str, version: int) -> str:
+        return f"{self._dir(name)}/{MANIFEST_PREFIX}{version:010d}.json"
+
     def _manifest(self, name: str) -> dict | None:
-        path = f"{self._dir(name)}/{MANIFEST}"
-        if not self._fs.exists(path):
+        versions = self._versions(name)
+        if not versions:
             return None
-        return json.loads(self._fs.read_text(path))
+        return json.loads(self._fs.read_text(self._manifest_path(name, versions[-1])))
 
     def _publish(self, name: str, schema: StructType, partition_col: str | None, parts: dict[str, str]) -> None:
-        manifest = {"schema": schema.json(), "partition_col": partition_col, "parts": parts}
-        self._fs.write_text_atomically(f"{self._dir(name)}/{MANIFEST}", json.dumps(manifest, sort_keys=True))
+        """Publish a new manifest as the next numbered file; earlier manifests stay as history."""
+        manifest = json.dumps({"schema": schema.json(), "partition_col": partition_col, "parts": parts}, sort_keys=True)
+        versions = self._versions(name)
+        following = (versions[-1] + 1) if versions else 1
+        if not self._fs.write_text_new(self._manifest_path(name, following), manifest):
+            raise RuntimeError(f"table {name} was changed by another writer")
 
     def exists(self, name: str) -> bool:
         return self._manifest(name) is not None
