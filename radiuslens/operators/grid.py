@@ -93,3 +93,35 @@ def period_change(
     for out, m in measures.items():
         joined = joined.withColumn(out, F.col(m) - F.col(f"_p_{m}"))
     return joined.drop("_pk", "_ph", *[f"_p_{m}" for m in set(measures.values())])
+
+
+def period_change_unique(
+    df: DataFrame, key: str, hour_col: str, measures: dict[str, str], lag_hours: int = 168
+) -> DataFrame:
+    """:func:`period_change` for input unique on (key, hour), without a join.
+
+    Each row is sent twice — as itself and, with its measures only, ``lag_hours`` later — and one
+    group-by on (hour, key) puts every row next to its earlier counterpart. The input is read once
+    and shuffled once, where a self-join would compute it twice. A NULL key never finds an earlier
+    row.
+    """
+    others = [c for c in df.columns if c not in (key, hour_col)]
+    sources = sorted(set(measures.values()))
+    types = dict(df.dtypes)
+    own = df.select(
+        F.col(hour_col), F.col(key), F.lit(True).alias("_own"), *[F.col(c) for c in others],
+        *[F.lit(None).cast(types[m]).alias(f"_p_{m}") for m in sources],
+    )
+    shifted = df.where(F.col(key).isNotNull()).select(
+        (F.col(hour_col) + lag_hours).alias(hour_col), F.col(key), F.lit(False).alias("_own"),
+        *[F.lit(None).cast(types[c]).alias(c) for c in others],
+        *[F.col(m).alias(f"_p_{m}") for m in sources],
+    )
+    grouped = own.unionByName(shifted).groupBy(hour_col, key).agg(
+        F.max("_own").alias("_own"),
+        *[F.max(F.when(F.col("_own"), F.col(c))).alias(c) for c in others],
+        *[F.max(f"_p_{m}").alias(f"_p_{m}") for m in sources],
+    ).where(F.col("_own"))
+    for out, m in measures.items():
+        grouped = grouped.withColumn(out, F.col(m) - F.col(f"_p_{m}"))
+    return grouped.select(*df.columns, *measures.keys())

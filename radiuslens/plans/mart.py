@@ -12,7 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from radiuslens.functions import hour_index, nearest_hour, surrogate_key
-from radiuslens.operators.grid import HOUR, HourGrid, explode_hours, minute_overlaps, period_change, point_hours
+from radiuslens.operators.grid import (
+    HOUR,
+    HourGrid,
+    explode_hours,
+    minute_overlaps,
+    period_change,
+    period_change_unique,
+    point_hours,
+)
 from radiuslens.plans.cleaning import AREA, dedupe_purchases
 from radiuslens.plans.defaults import DEFAULT, RadiusHistory
 from radiuslens.plans.reductions import reduction_events, reduction_events_as_written
@@ -122,7 +130,7 @@ def hourly_impact_exact(grid: HourGrid, reductions: DataFrame, purchases: DataFr
         F.coalesce(F.sum("rmin"), F.lit(0)).cast("long").alias("reduction_minutes"),
         F.coalesce(F.sum("rcnt"), F.lit(0)).cast("long").alias("reduction_count"),
     ).where(F.col("_cov") == 1).drop("_cov")
-    with_change = period_change(
+    with_change = period_change_unique(
         per_hour,
         AREA,
         HOUR,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from radiuslens.functions import add_one_month, minutes_between, nearest_hour, ntz_literal, surrogate_key
 from radiuslens.operators.asof import as_of_lookup
-from radiuslens.operators.grid import HOUR, period_change
+from radiuslens.operators.grid import HOUR, period_change_unique
 from radiuslens.operators.sequence import with_neighbours, with_running_sum
 from radiuslens.plans.cleaning import AREA, RADIUS, TS, clean_radius_log, dedupe_purchases
 from radiuslens.plans.defaults import DEFAULT, RadiusHistory, default_radius
@@ -215,8 +215,8 @@ def revenue_during_reductions(history: RadiusHistory, purchases: DataFrame) -> D
 
 def week_over_week(revenue: DataFrame) -> DataFrame:
     """Weekly change per (hour, area) of hourly revenue rows (``hour_idx``, ``revenue_exact``)."""
-    ch = period_change(
-        revenue, AREA, HOUR,
+    ch = period_change_unique(
+        revenue.select(HOUR, AREA, "period_start", "revenue_exact", "purchase_count"), AREA, HOUR,
         {"_rev_wow": "revenue_exact", "purchase_count_wow_variation": "purchase_count"}, lag_hours=168,
     )
     return ch.select("period_start", AREA, F.col("_rev_wow").cast("double").alias("revenue_wow_variation"),
