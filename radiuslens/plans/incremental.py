@@ -43,12 +43,13 @@ def newest(df: DataFrame, ts: str) -> dt.datetime | None:
     return df.agg(F.max(ts)).first()[0]
 
 
-def since_cutoff(source: DataFrame, ts: str, cutoff: dt.datetime | None) -> DataFrame:
-    """Rows at or after ``cutoff`` (all rows when there is none); NULL times are not selected
-    while a cutoff applies."""
+def since_cutoff(source: DataFrame, ts: str, cutoff: dt.datetime | None, keep_null: bool = False) -> DataFrame:
+    """Rows at or after ``cutoff`` (all rows when there is none). Rows with a NULL time are not
+    selected while a cutoff applies, unless ``keep_null``."""
     if cutoff is None:
         return source
-    return source.where(F.col(ts) >= ntz_literal(cutoff))
+    selected = F.col(ts) >= ntz_literal(cutoff)
+    return source.where(selected | F.col(ts).isNull()) if keep_null else source.where(selected)
 
 
 def store_high_water(store: TableStore, table: str, ts: str) -> dt.datetime | None:
@@ -98,7 +99,9 @@ def purchases_run(store: TableStore, raw_purchases: DataFrame, run_at: dt.dateti
                   backfill_from: dt.datetime | None = None) -> list[str]:
     seen = raw_purchases.where(F.col("ingested_at") < ntz_literal(run_at))
     cutoff = lookback_cutoff(store_high_water(store, PURCHASE_TABLE, "time_received"), backfill_from)
-    delta = keyed_purchase_rows(since_cutoff(seen, "time_received", cutoff))
+    # No cutoff can place a purchase without a receive time, so a backfill run, which exists to
+    # recover what daily runs missed, takes those rows too.
+    delta = keyed_purchase_rows(since_cutoff(seen, "time_received", cutoff, keep_null=backfill_from is not None))
     return store.upsert(PURCHASE_TABLE, delta, ["purchase_id"], "received_day")
 
 
