@@ -64,7 +64,7 @@ def default_radius(history: RadiusHistory, last_run_end=None) -> DataFrame:
 
 
 def default_radius_as_written(history: RadiusHistory) -> DataFrame:
-    """The original SQL's output: every last run open (NULL end), plus one detached frontfill row
+    """As-written variant: every last run stays open (NULL end), plus one detached frontfill row
     per area with a NULL start that ends one month after the start of the area's last run."""
     runs = history.runs
     rows = runs.select(AREA, DEFAULT, F.col("run_start").alias("event_started"), F.col("run_end").alias("event_ended"))

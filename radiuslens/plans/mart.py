@@ -169,9 +169,9 @@ def hourly_impact(grid: HourGrid, reductions: DataFrame, purchases: DataFrame) -
 
 
 def hourly_impact_as_written(grid: HourGrid, reductions: DataFrame, staged_purchases: DataFrame) -> DataFrame:
-    """The original SQL's mart, computed without materialising its pairs.
+    """As-written variant of the mart, computed without materialising its pairs.
 
-    The SQL pairs each hour with every covering event row and each of those with every purchase of
+    This variant pairs each hour with every covering event row and each of those with every purchase of
     the area in ``[h, h+1]``, then groups by (hour, area, default). Every event row in a group sees
     the same purchases, so the group's sums follow from per-(hour, area) purchase aggregates: revenue
     and count are multiplied by the number of event rows, and reduction duration and count by

@@ -71,7 +71,7 @@ def reduction_events(history: RadiusHistory) -> DataFrame:
 
 
 def reduction_events_as_written(history: RadiusHistory) -> DataFrame:
-    """The original SQL's reduction events.
+    """As-written variant of the reduction events.
 
     An event matches a default row only when that row's closed interval contains the event's, so
     events of each area's open last run (and the last event) get no default. Durations are whole
