@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -16,15 +17,21 @@ BROADCAST_ROW_LIMIT = 200_000
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
-    It is read from ``spark.checkpoint.dir``. Only when the session names none (a local test
-    session) is a fresh local folder created and registered.
+    It is the checkpoint folder that the session names (``spark.checkpoint.dir`` at start, or
+    ``SparkContext.setCheckpointDir``). A local session that names none gets a fresh local folder;
+    on a cluster, where executors could not see such a folder, that is an error.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = tempfile.mkdtemp(prefix="radiuslens-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        path = spark.conf.get("spark.checkpoint.dir", None)
+        if not path:
+            if not re.match(r"local(\[|$)", context.master):
+                raise RuntimeError(
+                    "Set spark.checkpoint.dir to a folder that the driver and all executors share."
+                )
+            path = tempfile.mkdtemp(prefix="radiuslens-")
+        context.setCheckpointDir(path)
+    return context.getCheckpointDir()
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
