@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,3 +35,21 @@ def connected_components(links: DataFrame) -> DataFrame:
         state = now
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
+
+
+def smallest_reachable(links: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric link matrix the smallest of ``nodes`` that it reaches."""
+    root = np.zeros(len(nodes), nodes.dtype)
+    seen = np.zeros(len(nodes), bool)
+    for i in np.argsort(nodes, kind="stable"):
+        if not seen[i]:
+            reached = links[i].copy()
+            reached[i] = True
+            front = reached
+            while front.any():
+                new = links[front].any(axis=0) & ~reached
+                reached |= new
+                front = new
+            root[reached] = nodes[i]
+            seen |= reached
+    return root

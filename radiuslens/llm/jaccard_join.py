@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from radiuslens.llm.components import connected_components
+from radiuslens.llm.components import connected_components, smallest_reachable
 from radiuslens.llm.ragged import text_chunks
 from radiuslens.llm.tables import corpus_table
 from radiuslens.llm.words import BASE, mixed, shingles, word_hashes
@@ -38,8 +38,11 @@ from radiuslens.session import broadcast_if_small, materialize
 SAMPLE_ROWS = 4096
 COMMON_IN = 4
 # Shingles and documents that one block of a family holds.
-BLOCK_SHINGLES = 400_000
-BLOCK_ROWS = 1024
+BLOCK_SHINGLES = 200_000
+BLOCK_ROWS = 512
+
+# Characters hashed in one step.
+STEP_CHARS = 500_000
 
 SEED = np.uint64(BASE)
 
@@ -139,7 +142,7 @@ def signatures(hashes: np.ndarray, rule: Likeness, common: np.ndarray) -> np.nda
 def _sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[int, np.ndarray]]:
     """(row, set) of every text of the batch's second column."""
     texts = [t or "" for t in batch.column(1).to_pylist()]
-    for a, b in text_chunks(texts):
+    for a, b in text_chunks(texts, STEP_CHARS):
         hashes, bounds = word_hashes(texts[a:b])
         for i in range(b - a):
             yield a + i, shingles(hashes[bounds[i] : bounds[i + 1]], words)
@@ -219,18 +222,7 @@ def linked_groups(sets: list[np.ndarray], nodes: np.ndarray, percent: int) -> np
     common = both.astype(np.int64)
     links = (100 * common >= percent * (size[:, None] + size - common)) & (common > 0)
     links |= nodes[:, None] == nodes
-    root = np.full(n, -1, np.int64)
-    for i in np.argsort(nodes, kind="stable"):
-        if root[i] < 0:
-            reached = links[i].copy()
-            front = reached
-            while front.any():
-                new = links[front].any(axis=0) & ~reached
-                reached |= new
-                front = new
-            root[reached] = nodes[i]
-            root[i] = nodes[i]
-    return root
+    return smallest_reachable(links, nodes)
 
 
 def _verified(texts: DataFrame, families: DataFrame, rule: Likeness) -> DataFrame:

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -120,29 +121,34 @@ def train(labelled: DataFrame, key: str, text: str, label: str, per_language: in
     return fit(presence[lettered], [r["label"] for r, ok in zip(rows, lettered) if ok])
 
 
-def predict(texts: DataFrame, key: str, text: str, model: KernelModel) -> DataFrame:
-    """(key, lang_pred, score) of every text, read as a whole.
+def identify(texts: list[str | None], model: KernelModel) -> tuple[np.ndarray, np.ndarray]:
+    """Language and score of each text, read as a whole.
 
     A text that is NULL or has no letters is undetermined with score 0, as is every text if the
     model knows no language. The score is the best regression's value, kept between 0 and 1.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(model)
+    names, values = [], []
+    languages = np.array([*model.languages, UNDETERMINED], object)
+    for at in range(0, len(texts), BATCH_TEXTS):
+        presence = np.array([gram_presence(t or "") for t in texts[at : at + BATCH_TEXTS]])
+        scores = np.hstack([model.score(presence), np.full((len(presence), 1), -np.inf)])
+        best = scores.argmax(axis=1)
+        best[~presence.any(axis=1)] = len(model.languages)
+        names.append(languages[best])
+        values.append(np.where(best == len(model.languages), 0.0, np.clip(scores[np.arange(len(best)), best], 0.0, 1.0)))
+    return np.concatenate([languages[:0], *names]), np.concatenate([np.zeros(0), *values])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        names = np.array([*model.languages, UNDETERMINED], object)
-        for batch in batches:
-            for at in range(0, batch.num_rows, BATCH_TEXTS):
-                part = batch.slice(at, BATCH_TEXTS)
-                presence = np.array([gram_presence(t or "") for t in part.column(1).to_pylist()])
-                scores = np.hstack([model.score(presence), np.full((len(presence), 1), -np.inf)])
-                best = scores.argmax(axis=1)
-                best[~presence.any(axis=1)] = len(model.languages)
-                value = np.where(best == len(model.languages), 0.0, np.clip(scores[np.arange(len(best)), best], 0.0, 1.0))
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(names[best], pa.string()), pa.array(value.astype(float))], names=[key, "lang_pred", "score"])
 
-    kind = texts.schema[key].dataType.simpleString()
-    return texts.select(key, text).mapInArrow(run, f"`{key}` {kind}, lang_pred string, score double")
+def language_of(spark: SparkSession, text: Column, model: KernelModel) -> Column:
+    """A struct of lang_pred and score for a text column; see ``identify``."""
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.pandas_udf("lang_pred string, score double")
+    def run(texts: pd.Series) -> pd.DataFrame:
+        names, values = identify(texts.tolist(), shared.value)
+        return pd.DataFrame({"lang_pred": names, "score": values.astype(float)})
+
+    return run(text)
 
 
 def held_out(key: str, folds: int, fold: int) -> Column:
@@ -155,4 +161,5 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = corpus_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
     outside = held_out("doc_id", 5, 0)
     model = train(documents.where(~outside & F.col("doc_id").isNotNull()), "doc_id", "text", "lang")
-    return predict(documents, "doc_id", "text", model).select("doc_id", outside.alias("held_out"), "lang_pred", "score")
+    found = documents.select("doc_id", language_of(spark, F.col("text"), model).alias("found"))
+    return found.select("doc_id", outside.alias("held_out"), "found.lang_pred", "found.score")
