@@ -239,7 +239,11 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 def read_vocabulary(counts: DataFrame) -> Vocabulary:
     totals = counts.agg(F.sum("n"), F.count("*")).first()
-    head = counts.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).toPandas()
+    # The head is cut between two counts, so that no task or driver sorts the whole vocabulary.
+    levels = counts.groupBy("n").agg(F.count("*").alias("words")).toPandas().sort_values("n", ascending=False)
+    inside = levels["n"][levels["words"].cumsum() <= HEAD_WORDS]
+    least = int(inside.min()) if len(inside) else int(levels["n"].max() if len(levels) else 0) + 1
+    head = counts.where(F.col("n") >= least).toPandas().sort_values(["n", "word"], ascending=[False, True])
     short = head["n"].iloc[:SHORT_LIST]
     ids = np.minimum(np.arange(len(head)), SHORT_LIST)
     order = np.argsort(head["word"].to_numpy(np.int64))
