@@ -76,16 +76,19 @@ def fit(presence: np.ndarray, labels: list[str], landmarks: int = LANDMARKS, rid
     languages = sorted(set(labels))
     if not languages:
         return KernelModel([], np.zeros((BUCKETS, 0), np.float32))
-    unit = presence / np.sqrt(np.maximum(1, presence.sum(axis=1, keepdims=True)))
     of = np.array([languages.index(x) for x in labels])
-    marks = unit[np.concatenate([np.flatnonzero(of == i)[:landmarks] for i in range(len(languages))])]
-    to_marks, between = unit @ marks.T, marks @ marks.T
+    unit = lambda rows: rows.astype(np.float32) / np.sqrt(np.maximum(1, rows.sum(axis=1, keepdims=True, dtype=np.float32)))
+    marks = unit(presence[np.concatenate([np.flatnonzero(of == i)[:landmarks] for i in range(len(languages))])])
+    # Presence takes a byte a bucket; only a few rows at a time are widened for the product.
+    steps = range(0, len(presence), BATCH_TEXTS)
+    to_marks = np.concatenate([unit(presence[i : i + BATCH_TEXTS]) @ marks.T for i in steps]).astype(float)
+    between = (marks @ marks.T).astype(float)
     target = (of[:, None] == np.arange(len(languages))).astype(float)
     # Each language weighs as much as any other, however many texts it has.
     weight = 1 / np.bincount(of)[of][:, None]
     normal = to_marks.T @ (weight * to_marks) + ridge * between + 1e-9 * np.eye(len(marks))
     alpha = np.linalg.solve(normal, to_marks.T @ (weight * target))
-    return KernelModel(languages, (marks.T @ alpha).astype(np.float32))
+    return KernelModel(languages, marks.T @ alpha.astype(np.float32))
 
 
 def train(labelled: DataFrame, key: str, text: str, label: str, per_language: int = TRAINING_TEXTS) -> KernelModel:
@@ -116,9 +119,9 @@ def train(labelled: DataFrame, key: str, text: str, label: str, per_language: in
         .orderBy(F.xxhash64("key"), "key", "label", "bits")
         .collect()
     )
-    presence = np.array([np.unpackbits(np.frombuffer(r["bits"], np.uint8)) for r in rows], np.float32).reshape(len(rows), BUCKETS)
-    lettered = presence.any(axis=1)
-    return fit(presence[lettered], [r["label"] for r, ok in zip(rows, lettered) if ok])
+    rows = [r for r in rows if any(r["bits"])]
+    presence = np.unpackbits(np.frombuffer(b"".join(r["bits"] for r in rows), np.uint8)).reshape(len(rows), BUCKETS)
+    return fit(presence, [r["label"] for r in rows])
 
 
 def identify(texts: list[str | None], model: KernelModel) -> tuple[np.ndarray, np.ndarray]:
