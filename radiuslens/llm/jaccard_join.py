@@ -38,8 +38,8 @@ from radiuslens.session import broadcast_if_small, materialize
 SAMPLE_ROWS = 4096
 COMMON_IN = 4
 # Shingles and documents that one block of a family holds.
-BLOCK_SHINGLES = 200_000
-BLOCK_ROWS = 512
+BLOCK_SHINGLES = 400_000
+BLOCK_ROWS = 1024
 
 # Characters hashed in one step.
 STEP_CHARS = 500_000
@@ -251,7 +251,8 @@ def _verified(texts: DataFrame, families: DataFrame, rule: Likeness) -> DataFram
         root = linked_groups([np.frombuffer(s, np.uint64) for s in group["shingles"]], nodes, rule.percent)
         return pd.DataFrame({"a": nodes, "b": root})[nodes != root]
 
-    return placed.groupBy("family", "at").applyInPandas(compare, "a long, b long")
+    # Dealt by both keys: by the family alone, all pairs of its blocks would meet in one task.
+    return placed.repartition("family", "at").groupBy("family", "at").applyInPandas(compare, "a long, b long")
 
 
 def near_duplicates(texts: DataFrame, key: str, text: str, rule: Likeness = Likeness()) -> DataFrame:
