@@ -24,7 +24,7 @@ from radiuslens.plans.mart import (
 from radiuslens.plans.reductions import reduction_events, reduction_events_as_written
 from radiuslens.sources.tables import RawTables
 
-ID_PATTERN = "^[0-9a-f]{24}$"
+ID_PATTERN = r"^[0-9a-f]{24}\z"
 
 
 def null_key_failures(models: dict[str, DataFrame], column: str = AREA) -> DataFrame:
