@@ -8,6 +8,8 @@ point maps to its hour by arithmetic.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,10 +28,14 @@ class HourGrid:
         self.lo = bounds["lo"]
         self.hi = None if bounds["hi"] is None else bounds["hi"] + 1
 
-    def indexed(self) -> DataFrame:
-        """(period_start, hour_idx), broadcast after its size is checked."""
+    @cached_property
+    def _checked(self) -> DataFrame:
         return broadcast_if_small(self.hours)
 
+    def indexed(self) -> DataFrame:
+        """(period_start, hour_idx), broadcast after its size is checked once."""
+        return self._checked
+
     def clip(self, start: Column, end: Column) -> tuple[Column, Column]:
         lo = F.lit(self.lo if self.lo is not None else 0).cast("long")
         hi = F.lit(self.hi if self.hi is not None else 0).cast("long")

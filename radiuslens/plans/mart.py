@@ -61,7 +61,7 @@ def hourly_coverage(grid: HourGrid, reductions: DataFrame) -> DataFrame:
         hour_index(nearest_hour("event_ended_timestamp")).alias("_eh"),
     )
     covered = explode_hours(rows, grid, F.col("_sh"), F.col("_eh")).drop("_sh", "_eh")
-    nobody = grid.indexed().join(covered.select(HOUR).distinct(), on=HOUR, how="left_anti").select(
+    nobody = grid.hours.join(covered.select(HOUR).distinct(), on=HOUR, how="left_anti").select(
         HOUR,
         "period_start",
         F.lit(None).cast("string").alias(AREA),
@@ -183,7 +183,7 @@ def hourly_impact_as_written(grid: HourGrid, reductions: DataFrame, staged_purch
         hour_index(nearest_hour("event_ended_timestamp")).alias("_eh"),
     )
     covered = explode_hours(rows, grid, F.col("_sh"), F.col("_eh")).drop("_sh", "_eh", "period_start")
-    empty = grid.indexed().join(covered.select(HOUR).distinct(), on=HOUR, how="left_anti").select(
+    empty = grid.hours.join(covered.select(HOUR).distinct(), on=HOUR, how="left_anti").select(
         HOUR,
         F.lit(None).cast("string").alias(AREA),
         F.lit(None).cast("long").alias(DEFAULT),
