@@ -158,15 +158,16 @@ class TableStore:
         parts = self._stage(name, df, partition_col)
         self._publish(name, df.schema, partition_col, parts)
 
-    def append(self, name: str, df: DataFrame) -> None:
-        """Add the rows of ``df`` to an unpartitioned table (creating it on first use)."""
+    def append(self, name: str, df: DataFrame, label: str | None = None) -> None:
+        """Add the rows of ``df`` to an unpartitioned table (creating it on first use).
+
+        Rows that were added before under the same ``label`` are replaced, so a write that is
+        repeated after a stop counts once.
+        """
         m = self._manifest(name)
-        staged = self._stage(name, df, None)
-        if m is None:
-            self._publish(name, df.schema, None, {staged["all"]: staged["all"]})
-            return
-        parts = dict(m["parts"])
-        parts[staged["all"]] = staged["all"]
+        staged = self._stage(name, df, None)["all"]
+        parts = dict(m["parts"]) if m else {}
+        parts[label or staged] = staged
         self._publish(name, df.schema, None, parts)
 
     def replace_partitions(self, name: str, df: DataFrame, partitions: list[str]) -> None:

@@ -67,7 +67,7 @@ def purchases_upsert_handler(store: TableStore) -> Callable[[DataFrame, int], No
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("purchase_id").isNotNull()).select(*PURCHASE_COLUMNS, "ingested_at")
         rows = rows.withColumn("received_day", F.to_date("time_received"))
-        store.append("purchases_set_aside", batch.where(F.col("purchase_id").isNull()).withColumn("batch_id", F.lit(batch_id)))
+        store.append("purchases_set_aside", batch.where(F.col("purchase_id").isNull()).withColumn("batch_id", F.lit(batch_id)), f"batch-{batch_id}")
         upsert_latest(store, "purchases", rows, ["purchase_id"], purchase_ordering(rows), "received_day")
 
     return handle
@@ -76,7 +76,7 @@ def purchases_upsert_handler(store: TableStore) -> Callable[[DataFrame, int], No
 def radius_log_upsert_handler(store: TableStore) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
         complete = F.col(AREA).isNotNull() & F.col(RADIUS).isNotNull() & F.col(TS).isNotNull()
-        store.append("radius_log_quarantine", batch.where(~complete).withColumn("batch_id", F.lit(batch_id)))
+        store.append("radius_log_quarantine", batch.where(~complete).withColumn("batch_id", F.lit(batch_id)), f"batch-{batch_id}")
         rows = batch.where(complete).select(
             surrogate_key(AREA, TS).alias(EVENT_ID), AREA, RADIUS, TS, "ingested_at", F.to_date(TS).alias("event_day")
         )
@@ -137,19 +137,22 @@ def stream_hourly_revenue(spark, source_dir, schema, work: TableStore, checkpoin
 
 def landing_handler(store: TableStore) -> Callable[[DataFrame, int], None]:
     """Parse whole files of drop lines; files already recorded in ``processed_files`` are skipped,
-    so a file offered again, or a batch replayed after a restart, is taken once."""
+    so a file offered again is taken once, in the same batch too. All rows are written under the
+    batch's label: a batch replayed after a stop replaces what it had written."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = batch
-        if store.exists("processed_files"):
-            lines = lines.join(store.read("processed_files"), "file_name", "left_anti")
+        label = f"batch-{batch_id}"
+        lines = batch.dropDuplicates(["file_name", "line_no"])
+        earlier = [p for p in store.partitions("processed_files") if p != label]
+        if earlier:
+            lines = lines.join(store.read("processed_files", earlier), "file_name", "left_anti")
         for kind, prefix, fields in (
             ("radius_log", landing.RADIUS_LOG_PREFIX, landing.RADIUS_LOG_FIELDS),
             ("purchases", landing.PURCHASES_PREFIX, landing.PURCHASE_FIELDS),
         ):
             parsed = landing.parse_drops(lines, prefix, fields)
-            store.append(f"raw_{kind}", landing.valid_rows(parsed, fields))
-            store.append(f"quarantine_{kind}", landing.quarantined(parsed))
-        store.append("processed_files", lines.select("file_name").distinct())
+            store.append(f"raw_{kind}", landing.valid_rows(parsed, fields), label)
+            store.append(f"quarantine_{kind}", landing.quarantined(parsed), label)
+        store.append("processed_files", lines.select("file_name").distinct(), label)
 
     return handle
 
