@@ -8,12 +8,14 @@ point maps to its hour by arithmetic.
 
 from __future__ import annotations
 
+import datetime as dt
+from copy import copy
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from radiuslens.functions import hour_index, minute_index
+from radiuslens.functions import hour_index, minute_index, ntz_literal
 from radiuslens.session import broadcast_if_small
 
 HOUR = "hour_idx"
@@ -36,6 +38,15 @@ class HourGrid:
         """(period_start, hour_idx), broadcast after its size is checked once."""
         return self._checked
 
+    def since(self, start: dt.datetime) -> "HourGrid":
+        """The hours from ``start`` (a whole hour) on, without reading or counting the calendar again."""
+        later = copy(self)
+        later.hours = self.hours.where(F.col("period_start") >= ntz_literal(start))
+        later._checked = self.indexed().where(F.col("period_start") >= ntz_literal(start))
+        if self.lo is not None:
+            later.lo = max(self.lo, int((start - dt.datetime(1970, 1, 1)).total_seconds() // 3600))
+        return later
+
     def clip(self, start: Column, end: Column) -> tuple[Column, Column]:
         lo = F.lit(self.lo if self.lo is not None else 0).cast("long")
         hi = F.lit(self.hi if self.hi is not None else 0).cast("long")
@@ -106,28 +117,12 @@ def period_change_unique(
 ) -> DataFrame:
     """:func:`period_change` for input unique on (key, hour), without a join.
 
-    Each row is sent twice — as itself and, with its measures only, ``lag_hours`` later — and one
-    group-by on (hour, key) puts every row next to its earlier counterpart. The input is read once
-    and shuffled once, where a self-join would compute it twice. A NULL key never finds an earlier
-    row.
+    Hours that lie whole periods apart share a window, so a row's predecessor there is its earlier
+    counterpart if it lies exactly ``lag_hours`` back. The input is read once, and the rows of one
+    key spread over ``lag_hours`` windows. A NULL key never finds an earlier row.
     """
-    others = [c for c in df.columns if c not in (key, hour_col)]
-    sources = sorted(set(measures.values()))
-    types = dict(df.dtypes)
-    own = df.select(
-        F.col(hour_col), F.col(key), F.lit(True).alias("_own"), *[F.col(c) for c in others],
-        *[F.lit(None).cast(types[m]).alias(f"_p_{m}") for m in sources],
-    )
-    shifted = df.where(F.col(key).isNotNull()).select(
-        (F.col(hour_col) + lag_hours).alias(hour_col), F.col(key), F.lit(False).alias("_own"),
-        *[F.lit(None).cast(types[c]).alias(c) for c in others],
-        *[F.col(m).alias(f"_p_{m}") for m in sources],
+    slot = Window.partitionBy(key, F.pmod(F.col(hour_col), F.lit(lag_hours))).orderBy(hour_col)
+    matches = F.col(key).isNotNull() & (F.lag(hour_col).over(slot) == F.col(hour_col) - lag_hours)
+    return df.select(
+        "*", *[F.when(matches, F.col(m) - F.lag(m).over(slot)).alias(out) for out, m in measures.items()]
     )
-    grouped = own.unionByName(shifted).groupBy(hour_col, key).agg(
-        F.max("_own").alias("_own"),
-        *[F.max(F.when(F.col("_own"), F.col(c))).alias(c) for c in others],
-        *[F.max(f"_p_{m}").alias(f"_p_{m}") for m in sources],
-    ).where(F.col("_own"))
-    for out, m in measures.items():
-        grouped = grouped.withColumn(out, F.col(m) - F.col(f"_p_{m}"))
-    return grouped.select(*df.columns, *measures.keys())

@@ -1,13 +1,14 @@
 """The hourly mart: revenue, purchases and reduction time per delivery area and hour.
 
-Corrected mode builds three small per-(hour, area) aggregates — grid coverage, revenue and
-reduction minutes — and combines them with one union and one group-by instead of a chain of
-joins; week-over-week changes come from an equi-join on (area, hour - 168). No step pairs
-purchases with events, so there is no fan-out to undo.
+Corrected mode puts covered hours, purchases and reduction minutes below one another and sums them
+in one group-by per (hour, area) instead of a chain of joins; week-over-week changes come from a
+window over hours a week apart. No step pairs purchases with events, so there is no fan-out to undo.
 """
 
 from __future__ import annotations
 
+from functools import cached_property, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,16 +88,20 @@ def hourly_revenue(grid: HourGrid, purchases: DataFrame, ts: str = "time_receive
     return agg.join(grid.indexed(), on=HOUR, how="inner")
 
 
-def hourly_reductions(grid: HourGrid, reductions: DataFrame) -> DataFrame:
-    """Minutes and count of flagged reduction intervals overlapping each (hour, area).
+def reduction_parts(grid: HourGrid, reductions: DataFrame) -> DataFrame:
+    """Flagged reduction intervals split over the hours they overlap.
 
     Intervals are ``[start, end)`` truncated to the minute, so summed over hours an interval inside
     the grid contributes exactly its minute length.
     """
     flagged = reductions.where((F.col("is_radius_reduction") == 1) & F.col("event_ended_timestamp").isNotNull())
-    parts = minute_overlaps(flagged.select(AREA, "event_started_timestamp", "event_ended_timestamp"), grid,
-                            "event_started_timestamp", "event_ended_timestamp")
-    return parts.groupBy(HOUR, "period_start", AREA).agg(
+    return minute_overlaps(flagged.select(AREA, "event_started_timestamp", "event_ended_timestamp"), grid,
+                           "event_started_timestamp", "event_ended_timestamp")
+
+
+def hourly_reductions(grid: HourGrid, reductions: DataFrame) -> DataFrame:
+    """Minutes and count of flagged reduction intervals overlapping each (hour, area)."""
+    return reduction_parts(grid, reductions).groupBy(HOUR, "period_start", AREA).agg(
         F.sum("overlap_minutes").alias("reduction_minutes"),
         F.count(F.lit(1)).alias("reduction_count"),
     )
@@ -106,31 +111,26 @@ def hourly_impact_exact(grid: HourGrid, reductions: DataFrame, purchases: DataFr
     """The corrected mart with exact measures: ``revenue_exact`` (decimal), ``reduction_minutes``
     and their weekly changes ``revenue_wow_exact`` and ``reduction_minutes_wow``, plus ``hour_idx``.
     Reports that sum mart rows use these, so their totals stay exact."""
-    cov = hourly_coverage(grid, reductions)
-    null_long = F.lit(None).cast("long")
-    null_money = F.lit(None).cast("decimal(28,2)")
+    spent = purchases.where(F.col(AREA).isNotNull() & F.col("time_received").isNotNull())
     parts = [
-        cov.select(HOUR, AREA, DEFAULT, F.lit(1).alias("_cov"), null_money.alias("rev"), null_long.alias("cnt"),
-                   null_long.alias("rmin"), null_long.alias("rcnt")),
-        hourly_revenue(grid, purchases).select(HOUR, AREA, null_long.alias(DEFAULT), F.lit(0).alias("_cov"),
-                                               F.col("revenue_exact").alias("rev"), F.col("purchase_count").alias("cnt"),
-                                               null_long.alias("rmin"), null_long.alias("rcnt")),
-        hourly_reductions(grid, reductions).select(HOUR, AREA, null_long.alias(DEFAULT), F.lit(0).alias("_cov"),
-                                                   null_money.alias("rev"), null_long.alias("cnt"),
-                                                   F.col("reduction_minutes").alias("rmin"),
-                                                   F.col("reduction_count").alias("rcnt")),
+        hourly_coverage(grid, reductions).select(HOUR, AREA, "period_start", DEFAULT),
+        point_hours(spent, "time_received").select(
+            HOUR, AREA, money("end_amount_with_vat_eur").alias("revenue"), "purchase_id"
+        ),
+        reduction_parts(grid, reductions).select(HOUR, AREA, "overlap_minutes"),
     ]
-    combined = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    # A NULL area only comes from uncovered hours, so grouping NULL with NULL is intended.
+    combined = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    # A NULL area only comes from uncovered hours, so grouping NULL with NULL is intended. Only
+    # covered and uncovered hours of the calendar carry a period_start.
     per_hour = combined.groupBy(HOUR, AREA).agg(
-        F.max("_cov").alias("_cov"),
+        F.max("period_start").alias("period_start"),
         F.max(DEFAULT).alias(DEFAULT),
-        F.coalesce(F.sum("rev"), F.lit(0).cast("decimal(28,2)")).alias("revenue_exact"),
-        F.coalesce(F.sum("cnt"), F.lit(0)).cast("long").alias("purchase_count"),
-        F.coalesce(F.sum("rmin"), F.lit(0)).cast("long").alias("reduction_minutes"),
-        F.coalesce(F.sum("rcnt"), F.lit(0)).cast("long").alias("reduction_count"),
-    ).where(F.col("_cov") == 1).drop("_cov")
-    with_change = period_change_unique(
+        F.coalesce(F.sum("revenue"), F.lit(0).cast("decimal(28,2)")).alias("revenue_exact"),
+        F.count("purchase_id").alias("purchase_count"),
+        F.coalesce(F.sum("overlap_minutes"), F.lit(0)).cast("long").alias("reduction_minutes"),
+        F.count("overlap_minutes").alias("reduction_count"),
+    ).where(F.col("period_start").isNotNull())
+    return period_change_unique(
         per_hour,
         AREA,
         HOUR,
@@ -142,7 +142,6 @@ def hourly_impact_exact(grid: HourGrid, reductions: DataFrame, purchases: DataFr
         },
         lag_hours=WEEK_HOURS,
     )
-    return with_change.join(grid.indexed(), on=HOUR, how="inner")
 
 
 def format_mart(exact: DataFrame) -> DataFrame:
@@ -244,9 +243,13 @@ class MartInputs:
         raw = RawTables(spark, tables_dir)
         self.raw = raw
         self.grid = HourGrid(raw.hours)
-        self.history = RadiusHistory.from_raw(raw.radius_log)
         self.purchases = dedupe_purchases(raw.purchases)
 
+    @cached_property
+    def history(self) -> RadiusHistory:
+        """Computed on first use: reports on purchases alone never read the radius log."""
+        return RadiusHistory.from_raw(self.raw.radius_log)
+
     def reductions(self) -> DataFrame:
         return reduction_events(self.history)
 

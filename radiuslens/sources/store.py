@@ -132,18 +132,19 @@ class TableStore:
 
     # -------------------------------------------------------------- writes
 
-    def _stage(self, name: str, df: DataFrame, partition_col: str | None) -> dict[str, str]:
+    def stage(self, name: str, df: DataFrame, partition_col: str | None) -> dict[str, str]:
         """Write ``df`` into a new data folder; return partition value -> folder (relative).
 
         The written partitions are found by listing the new folder, so no extra pass over the data
-        is needed to learn them.
+        is needed to learn them. Rows are rebalanced on the partition value first, so a partition
+        gets a few files of even size instead of one from every task.
         """
         version = f"v-{uuid.uuid4().hex}"
         folder = f"{self._dir(name)}/{version}"
         if partition_col is None:
             df.write.mode("errorifexists").parquet(folder)
             return {"all": version}
-        keyed = df.withColumn(_PART, F.col(partition_col).cast("string"))
+        keyed = df.withColumn(_PART, F.col(partition_col).cast("string")).hint("rebalance", _PART)
         keyed.write.mode("errorifexists").partitionBy(_PART).parquet(folder)
         parts = {}
         for child in self._fs.list_dirs(folder):
@@ -155,7 +156,7 @@ class TableStore:
 
     def replace(self, name: str, df: DataFrame, partition_col: str | None = None) -> None:
         """Replace the whole table with ``df``."""
-        parts = self._stage(name, df, partition_col)
+        parts = self.stage(name, df, partition_col)
         self._publish(name, df.schema, partition_col, parts)
 
     def append(self, name: str, df: DataFrame, label: str | None = None) -> None:
@@ -165,7 +166,7 @@ class TableStore:
         repeated after a stop counts once.
         """
         m = self._manifest(name)
-        staged = self._stage(name, df, None)["all"]
+        staged = self.stage(name, df, None)["all"]
         parts = dict(m["parts"]) if m else {}
         parts[label or staged] = staged
         self._publish(name, df.schema, None, parts)
@@ -175,12 +176,14 @@ class TableStore:
 
         Listed partitions without rows in ``df`` disappear; partitions not listed keep their files.
         """
+        col = self._manifest(name)["partition_col"]
+        self.swap(name, df.schema, col, self.stage(name, df, col), partitions)
+
+    def swap(self, name: str, schema: StructType, partition_col: str, staged: dict[str, str], partitions: list[str]) -> None:
+        """Publish ``staged`` partitions (from :meth:`stage`) in place of the listed ones."""
         m = self._manifest(name)
-        col = m["partition_col"]
-        staged = self._stage(name, df, col)
-        parts = {k: v for k, v in m["parts"].items() if k not in set(partitions)}
-        parts.update(staged)
-        self._publish(name, df.schema, col, parts)
+        parts = {k: v for k, v in m["parts"].items() if k not in set(partitions)} if m else {}
+        self._publish(name, schema, partition_col, parts | staged)
 
     def upsert(self, name: str, delta: DataFrame, key: list[str], partition_col: str | None = None,
                partition_may_move: bool = True) -> list[str]:

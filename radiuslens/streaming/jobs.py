@@ -14,12 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from radiuslens.functions import add_one_month, hour_index, minutes_between, surrogate_key
+from radiuslens.functions import hour_index, surrogate_key
 from radiuslens.operators.grid import HOUR
 from radiuslens.operators.sequence import latest_per_key
 from radiuslens.plans.cleaning import AREA, RADIUS, TS, purchase_ordering
-from radiuslens.plans.defaults import DEFAULT, RadiusHistory
-from radiuslens.plans.reductions import events_with_defaults
 from radiuslens.sources import landing
 from radiuslens.sources.store import TableStore
 from radiuslens.sources.tables import PURCHASE_COLUMNS
@@ -48,16 +46,22 @@ def run_stream(spark: SparkSession, source_dir: str, schema: StructType, checkpo
 
 
 def upsert_latest(store: TableStore, table: str, batch: DataFrame, key: Sequence[str],
-                  ordering: Sequence[Column], partition_col: str | None) -> list[str]:
+                  ordering: Sequence[Column], partition_col: str, partition_may_move: bool = True) -> list[str]:
     """Upsert ``batch`` keeping, per key, the larger of the stored and arriving versions by
-    ``ordering``; applying the same rows twice leaves the table unchanged."""
-    if store.exists(table):
-        stored = store.read(table).join(batch.select(*key).distinct(), list(key), "left_semi")
-        candidates = stored.unionByName(batch)
-    else:
-        candidates = batch
-    best = latest_per_key(candidates, list(key), list(ordering))
-    return store.upsert(table, best, list(key), partition_col)
+    ``ordering``; applying the same rows twice leaves the table unchanged. Returns the partitions
+    rewritten: those of the arriving rows and, when a key's partition may move, of its stored version."""
+    if not store.exists(table):
+        store.replace(table, latest_per_key(batch, list(key), list(ordering)), partition_col)
+        return store.partitions(table)
+    homes = batch.select(partition_col)
+    if partition_may_move:
+        stored = store.read(table).select(*key, partition_col)
+        homes = homes.union(stored.join(batch.select(*key), list(key), "left_semi").select(partition_col))
+    touched = sorted("null" if r[0] is None else str(r[0]) for r in homes.distinct().collect())
+    if touched:
+        candidates = store.read(table, touched).unionByName(batch)
+        store.replace_partitions(table, latest_per_key(candidates, list(key), list(ordering)), touched)
+    return touched
 
 
 # ---------------------------------------------------------------- keyed upserts
@@ -81,7 +85,8 @@ def radius_log_upsert_handler(store: TableStore) -> Callable[[DataFrame, int], N
             surrogate_key(AREA, TS).alias(EVENT_ID), AREA, RADIUS, TS, "ingested_at", F.to_date(TS).alias("event_day")
         )
         # Latest arrival wins; at equal arrival the smaller radius wins.
-        upsert_latest(store, "radius_log", rows, [EVENT_ID], [F.col("ingested_at"), -F.col(RADIUS)], "event_day")
+        upsert_latest(store, "radius_log", rows, [EVENT_ID], [F.col("ingested_at"), -F.col(RADIUS)], "event_day",
+                      partition_may_move=False)
 
     return handle
 
@@ -160,57 +165,3 @@ def landing_handler(store: TableStore) -> Callable[[DataFrame, int], None]:
 def stream_landing_ingest(spark, source_dir, schema, work: TableStore, checkpoint_dir, files_per_batch=None) -> DataFrame:
     run_stream(spark, source_dir, schema, checkpoint_dir, landing_handler(work), files_per_batch)
     return work.read("raw_radius_log")
-
-
-# ---------------------------------------------------------------- radius alerts and open runs
-
-
-def _areas_history(store: TableStore, areas: DataFrame) -> RadiusHistory:
-    log = store.read("radius_log").join(areas, AREA, "left_semi").select(AREA, RADIUS, TS)
-    return RadiusHistory(log)
-
-
-def alerts_handler(store: TableStore, window_minutes: int = 240) -> Callable[[DataFrame, int], None]:
-    """Upsert arriving events, recompute defaults for the areas they touch, then append an alert
-    for each arriving event below its default and a watch row for each area whose open run is
-    within ``window_minutes`` of lasting a day at the batch's newest arrival."""
-    upsert = radius_log_upsert_handler(store)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, batch_id)
-        arrived = batch.where(F.col(AREA).isNotNull() & F.col(RADIUS).isNotNull() & F.col(TS).isNotNull())
-        newest = arrived.agg(F.max("ingested_at")).first()[0]
-        if newest is None:
-            return
-        areas = arrived.select(AREA).distinct()
-        history = _areas_history(store, areas)
-        ev = events_with_defaults(history).join(
-            arrived.select(AREA, TS, "ingested_at").dropDuplicates([AREA, TS]), [AREA, TS], "inner"
-        )
-        alerts = ev.where(F.col("is_radius_reduction") == 1).select(
-            AREA, TS, RADIUS, DEFAULT, "ingested_at", F.lit(batch_id).alias("batch_id")
-        )
-        store.upsert("reduction_alerts", alerts, [AREA, TS])
-        moment = F.lit(newest).cast("timestamp_ntz")
-        runs = history.runs.where(F.col("run_end").isNull())
-        runs = runs.withColumn("age_minutes", minutes_between(F.col("run_start"), moment))
-        watch = runs.where(
-            (F.col("age_minutes") >= 1440 - window_minutes) & (F.col("age_minutes") <= 1440)
-            & (F.col(DEFAULT).isNull() | (F.col(DEFAULT) != F.col(RADIUS)))
-        ).select(AREA, RADIUS, "run_start", "age_minutes", F.col(DEFAULT).alias("default_in_force"),
-                 moment.alias("seen_at"), (F.lit(1441) - F.col("age_minutes")).alias("minutes_to_default"),
-                 add_one_month(F.col("run_start")).alias("watch_until"))
-        store.upsert("open_run_watch", watch, [AREA, "run_start", "seen_at"])
-
-    return handle
-
-
-def stream_reduction_alerts(spark, source_dir, schema, work: TableStore, checkpoint_dir, files_per_batch=None) -> DataFrame:
-    run_stream(spark, source_dir, schema, checkpoint_dir, alerts_handler(work), files_per_batch)
-    return work.read("reduction_alerts").drop("batch_id")
-
-
-def stream_open_run_monitor(spark, source_dir, schema, work: TableStore, checkpoint_dir, files_per_batch=None) -> DataFrame:
-    run_stream(spark, source_dir, schema, checkpoint_dir, alerts_handler(work), files_per_batch)
-    return work.read("open_run_watch").drop("watch_until")
-
