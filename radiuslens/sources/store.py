@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,10 +126,12 @@ class TableStore:
             return None
         schema = StructType.fromJson(json.loads(m["schema"]))
         keys = sorted(m["parts"]) if partitions is None else [p for p in sorted(set(partitions)) if p in m["parts"]]
-        paths = [f"{self._dir(name)}/{m['parts'][k]}" for k in keys]
-        if not paths:
+        return self._read_folders(name, schema, [m["parts"][k] for k in keys])
+
+    def _read_folders(self, name: str, schema: StructType, folders: list[str]) -> DataFrame:
+        if not folders:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*[f"{self._dir(name)}/{f}" for f in folders])
 
     # -------------------------------------------------------------- writes
 
@@ -154,9 +157,13 @@ class TableStore:
                 parts[value] = f"{version}/{child}"
         return parts
 
-    def replace(self, name: str, df: DataFrame, partition_col: str | None = None) -> None:
-        """Replace the whole table with ``df``."""
+    def replace(self, name: str, df: DataFrame, partition_col: str | None = None,
+                check: Callable[[DataFrame], None] | None = None) -> None:
+        """Replace the whole table with ``df``. ``check`` gets the written rows before anyone else can
+        see them; when it raises, the old table stays."""
         parts = self.stage(name, df, partition_col)
+        if check:
+            check(self._read_folders(name, df.schema, sorted(parts.values())))
         self._publish(name, df.schema, partition_col, parts)
 
     def append(self, name: str, df: DataFrame, label: str | None = None) -> None:
