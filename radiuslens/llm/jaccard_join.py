@@ -11,7 +11,8 @@ with their one-deletion neighbourhoods: (H + 1) / 2 of these do, as one of them
 one shingle. The number of segments for a size band is the one with the fewest expected entries.
 
 Candidates that hang together form families. Within a family, sets are compared exactly, block by
-block, and only as many links are kept as connect the linked documents.
+block, and only as many links are kept as connect the linked documents. Documents already known to
+be connected are not compared again, so a large group of copies costs about as much as its size.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radiuslens.llm.components import connected_components, smallest_reachable
@@ -40,6 +41,8 @@ COMMON_IN = 4
 # Shingles and documents that one block of a family holds.
 BLOCK_SHINGLES = 400_000
 BLOCK_ROWS = 1024
+# The pilots that all blocks of a family are compared with are this part of a block.
+BLOCKS_PER_PILOTS = 8
 
 # Characters hashed in one step.
 STEP_CHARS = 500_000
@@ -225,8 +228,35 @@ def linked_groups(sets: list[np.ndarray], nodes: np.ndarray, percent: int) -> np
     return smallest_reachable(links, nodes)
 
 
+def _blocks(size: Column, rows: Column) -> Column:
+    return F.ceil(F.greatest(size / BLOCK_SHINGLES, rows / BLOCK_ROWS)).cast("int")
+
+
+def _block_of(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("node"), blocks).cast("int")
+
+
+def _compared(placed: DataFrame, percent: int) -> DataFrame:
+    """Links (family, a, b) that connect the linked sets of each (family, at) group of ``placed``."""
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        nodes = group["node"].to_numpy()
+        root = linked_groups([np.frombuffer(s, np.uint64) for s in group["shingles"]], nodes, percent)
+        return pd.DataFrame({"family": group["family"], "a": nodes, "b": root})[nodes != root]
+
+    # Dealt by both keys: by the family alone, all its groups would meet in one task.
+    groups = placed.select("node", "family", "shingles", "at").repartition("family", "at").groupBy("family", "at")
+    return groups.applyInPandas(compare, "family long, a long, b long")
+
+
 def _verified(texts: DataFrame, families: DataFrame, rule: Likeness) -> DataFrame:
-    """Links (a, b) that connect exactly the linked documents of each family."""
+    """Links (a, b) that connect exactly the linked documents of each family.
+
+    A family is cut into blocks. First each block is compared within itself and with a few pilots,
+    which are the same for all blocks of a family and tie their copies together. Documents that are
+    then connected need no further comparison, so only those outside the family's largest group
+    meet the other blocks.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -236,23 +266,42 @@ def _verified(texts: DataFrame, families: DataFrame, rule: Likeness) -> DataFram
 
     members = texts.join(broadcast_if_small(families), "node").select("node", "text", "family")
     sets = materialize(members.mapInArrow(run, "node long, family long, size long, shingles binary"))
-    blocks = F.ceil(F.greatest(F.sum("size") / BLOCK_SHINGLES, F.count("*") / BLOCK_ROWS)).cast("int")
-    # Each block meets each: a set goes to the pairs of blocks that its own is part of.
-    mine = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.struct(F.least(i, "mine").alias("x"), F.greatest(i, "mine").alias("y")))
-    placed = (
-        sets.join(sets.groupBy("family").agg(F.greatest(blocks, F.lit(1)).alias("blocks")), "family")
-        .withColumn("mine", mine)
-        .select("node", "family", "shingles", F.explode(pairs).alias("at"))
+    blocks = F.greatest(_blocks(F.sum("size"), F.count("*")), F.lit(1))
+    cut = materialize(sets.groupBy("family").agg(blocks.alias("blocks")))
+    pilot = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("node", F.lit(1)), F.col("blocks") * BLOCKS_PER_PILOTS) == 0)
+    at = F.when(pilot, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(_block_of(F.col("blocks"))))
+    near = materialize(_compared(sets.join(cut, "family").withColumn("at", F.explode(at)), rule.percent))
+    wide = cut.where("blocks > 1").select("family")
+    if wide.isEmpty():
+        return near.select("a", "b")
+
+    wide = broadcast_if_small(wide)
+    groups = connected_components(near.join(wide, "family", "left_semi").select("a", "b"))
+    grouped = (
+        sets.join(wide, "family", "left_semi")
+        .join(broadcast_if_small(groups), "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
     )
-
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        nodes = group["node"].to_numpy()
-        root = linked_groups([np.frombuffer(s, np.uint64) for s in group["shingles"]], nodes, rule.percent)
-        return pd.DataFrame({"a": nodes, "b": root})[nodes != root]
-
-    # Dealt by both keys: by the family alone, all pairs of its blocks would meet in one task.
-    return placed.repartition("family", "at").groupBy("family", "at").applyInPandas(compare, "a long, b long")
+    largest = (
+        grouped.groupBy("family", "component")
+        .agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+        .groupBy("family")
+        .agg(F.max(F.struct("n", "component", "size")).alias("main"), F.sum("n").alias("n"), F.sum("size").alias("all"))
+        .select(
+            "family",
+            F.col("main.component").alias("main"),
+            _blocks(F.col("all") - F.col("main.size"), F.col("n") - F.col("main.n")).alias("outside"),
+            _blocks(F.col("main.size"), F.col("main.n")).alias("inside"),
+        )
+        .where("outside > 0")
+    )
+    # Blocks outside the largest group come first; they meet all blocks, those inside meet only them.
+    is_main = F.col("component") == F.col("main")
+    mine = F.when(is_main, F.col("outside") + _block_of(F.col("inside"))).otherwise(_block_of(F.col("outside")))
+    met = F.sequence(F.lit(0), F.when(is_main, F.col("outside")).otherwise(F.col("outside") + F.col("inside")) - 1)
+    pairs = F.transform(met, lambda i: F.struct(F.least(i, mine).alias("x"), F.greatest(i, mine).alias("y")))
+    rest = _compared(grouped.join(largest, "family").withColumn("at", F.explode(pairs)), rule.percent)
+    return near.unionByName(rest).select("a", "b")
 
 
 def near_duplicates(texts: DataFrame, key: str, text: str, rule: Likeness = Likeness()) -> DataFrame:

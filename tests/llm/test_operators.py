@@ -87,8 +87,10 @@ def test_packing_keeps_every_byte_and_no_conflict(spark):
         assert len(sources) == len(set(sources))
 
 
-@pytest.mark.parametrize("words, percent", [(3, 90), (5, 80), (1, 50)])
-def test_near_duplicates_equal_all_pairs(spark, words, percent):
+@pytest.mark.parametrize("words, percent, block_rows", [(3, 90, 1024), (5, 80, 1024), (1, 50, 1024), (1, 50, 3), (1, 70, 5)])
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch, words, percent, block_rows):
+    # Small blocks cut families into several, as very large ones are.
+    monkeypatch.setattr(jaccard_join, "BLOCK_ROWS", block_rows)
     texts = made_up_texts()
     sets = []
     for t in texts:
