@@ -19,7 +19,7 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Drop documents without a language: those with no text or no letters."""
     model = language.train(docs.where(F.col("doc_id").isNotNull()), "doc_id", "text", "lang")
     found = language.language_of(spark, F.col("text"), model)["lang_pred"]
-    return docs.withColumn("_found", found).where(F.col("_found") != language.UNDETERMINED).select(*docs.columns)
+    return docs.where(found != language.UNDETERMINED)
 
 
 def keep_first_of_alike(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,16 +31,17 @@ def keep_first_of_alike(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a mask; the documents stay."""
-    found = secrets.scan_versions(docs, f"{new_work_dir(spark, 'secret-ledger')}/ledger")
-    text = F.when(F.size("findings") > 0, secrets.redact(F.col("text"), F.col("findings"))).otherwise(F.col("text"))
-    masked = found.withColumn("text", text)
-    length = F.when(F.size("findings") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return masked.withColumn("n_chars", length).select(*docs.columns)
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("doc")
+    found = secrets.scan_versions(docs.select(others, "text"), f"{new_work_dir(spark, 'secret-ledger')}/ledger")
+    has_secret = F.size("findings") > 0
+    masked = found.withColumn("text", F.when(has_secret, secrets.redact(F.col("text"), F.col("findings"))).otherwise(F.col("text")))
+    changed = {"text": F.col("text"), "n_chars": F.when(has_secret, F.length("text").cast("long")).otherwise(F.col("doc.n_chars"))}
+    return masked.select(*[changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents into sequences without two from one source or duplicate cluster."""
-    return packing.pack(docs, "doc_id", F.octet_length("text"), F.col("source"), F.xxhash64("text"))
+    return packing.pack(docs, "doc_id", F.octet_length("text"), F.col("source"), packing.same_text(F.col("text")))
 
 
 STAGES = [

@@ -96,27 +96,24 @@ def train(labelled: DataFrame, key: str, text: str, label: str, per_language: in
 
     Only the presence bits of these texts reach the driver, a fixed number of bytes for each.
     """
-    order = Window.partitionBy(label).orderBy(F.xxhash64(key), key)
-    chosen = (
-        labelled.where(F.col(label).isNotNull() & F.col(text).isNotNull())
-        .select(key, F.row_number().over(order).alias("_rank"))
-        .where(F.col("_rank") <= per_language)
-        .select(F.col(key).alias("_key"))
-        .distinct()
+    rows = labelled.where(F.col(label).isNotNull() & F.col(text).isNotNull()).select(
+        F.col(key).alias("key"), F.col(label).cast("string").alias("label"), F.col(text).alias("text")
     )
+    order = Window.partitionBy("label").orderBy(F.xxhash64("key"), "key")
+    chosen = rows.select("key", "label", F.row_number().over(order).alias("rank")).where(F.col("rank") <= per_language)
 
     def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed = [np.packbits(gram_presence(t)).tobytes() for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(packed, pa.binary())], names=["key", "label", "bits"])
+            packed = [np.packbits(gram_presence(t)).tobytes() for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("label"), pa.array(packed, pa.binary())], names=["key", "label", "bits"])
 
-    kind = labelled.schema[key].dataType.simpleString()
     rows = (
-        labelled.join(broadcast_if_small(chosen), F.col(key) == F.col("_key"), "left_semi")
-        .where(F.col(label).isNotNull() & F.col(text).isNotNull())
-        .select(key, text, F.col(label).cast("string").alias(label))
-        .mapInArrow(bits, f"key {kind}, label string, bits binary")
-        .orderBy(F.xxhash64("key"), "key", "label", "bits")
+        rows.join(broadcast_if_small(chosen.select("key", "label").distinct()), ["key", "label"], "left_semi")
+        .mapInArrow(bits, f"key {rows.schema['key'].dataType.simpleString()}, label string, bits binary")
+        # Of several texts under one key, one is taken, so a key that recurs does not grow the sample.
+        .groupBy("key", "label")
+        .agg(F.min("bits").alias("bits"))
+        .orderBy(F.xxhash64("key"), "key", "label")
         .collect()
     )
     rows = [r for r in rows if any(r["bits"])]
