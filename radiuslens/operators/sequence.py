@@ -123,14 +123,15 @@ def with_forward_fill(
     return d.drop(_B, "_seq_in", "_seq_carry")
 
 
-def latest_per_key(df: DataFrame, key: Sequence[str], ordering: Sequence[Column]) -> DataFrame:
+def latest_per_key(df: DataFrame, key: Sequence[str], ordering: Sequence[str | Column]) -> DataFrame:
     """One row per key: the row that is largest by ``ordering`` (NULLs lowest), all columns kept.
 
     Planned as a partial then final aggregate over a struct, so repeated keys are combined on the
-    map side before the shuffle instead of being sorted in one task.
+    map side before the shuffle instead of being sorted in one task. Columns that are ordered by
+    name are shuffled once, not a second time as data.
     """
     rest = [c for c in df.columns if c not in key]
-    order_fields = [o.alias(f"_o{i}") for i, o in enumerate(ordering)]
-    packed = F.struct(*order_fields, *[F.col(c).alias(c) for c in rest])
+    order_fields = [o if isinstance(o, str) else o.alias(f"_o{i}") for i, o in enumerate(ordering)]
+    packed = F.struct(*order_fields, *[c for c in rest if c not in [o for o in ordering if isinstance(o, str)]])
     best = df.groupBy(*key).agg(F.max(packed).alias("_best"))
     return best.select(*key, *[F.col("_best")[c].alias(c) for c in rest]).select(*df.columns)

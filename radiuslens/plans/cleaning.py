@@ -10,6 +10,17 @@ from radiuslens.sources.tables import PURCHASE_COLUMNS, RADIUS_LOG_COLUMNS, RawT
 
 AREA, RADIUS, TS = RADIUS_LOG_COLUMNS
 
+# Which version of a purchase wins: latest ingestion, then larger amount, later receipt, later
+# delivery (NULLs lowest), then the remaining columns so the choice is deterministic.
+PURCHASE_ORDERING = [
+    "ingested_at",
+    "end_amount_with_vat_eur",
+    "time_received",
+    "time_delivered",
+    "dropoff_distance_straight_line_metres",
+    AREA,
+]
+
 
 def radius_log_rejects(raw_log: DataFrame) -> DataFrame:
     """Raw log rows set aside by :func:`clean_radius_log`, each with the first failing reason."""
@@ -31,19 +42,6 @@ def clean_radius_log(raw_log: DataFrame) -> DataFrame:
     return usable.groupBy(AREA, TS).agg(F.min(RADIUS).alias(RADIUS)).select(AREA, RADIUS, TS)
 
 
-def purchase_ordering(df: DataFrame):
-    """Which version of a purchase wins: latest ingestion, then larger amount, later receipt,
-    later delivery (NULLs lowest), then the remaining columns so the choice is deterministic."""
-    return [
-        F.col("ingested_at"),
-        F.col("end_amount_with_vat_eur"),
-        F.col("time_received"),
-        F.col("time_delivered"),
-        F.col("dropoff_distance_straight_line_metres"),
-        F.col("delivery_area_id"),
-    ]
-
-
 def purchase_rejects(raw_purchases: DataFrame) -> DataFrame:
     return raw_purchases.where(F.col("purchase_id").isNull()).withColumn("reason", F.lit("null_purchase_id"))
 
@@ -52,7 +50,7 @@ def dedupe_purchases(raw_purchases: DataFrame) -> DataFrame:
     """One row per non-NULL purchase id: its latest ingested version, all seven columns as stored."""
     cols = PURCHASE_COLUMNS + ["ingested_at"]
     rows = raw_purchases.where(F.col("purchase_id").isNotNull()).select(*cols)
-    return latest_per_key(rows, ["purchase_id"], purchase_ordering(rows))
+    return latest_per_key(rows, ["purchase_id"], PURCHASE_ORDERING)
 
 
 def clean_radius_log_job(spark, tables_dir: str) -> DataFrame:

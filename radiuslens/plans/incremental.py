@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from radiuslens.functions import ntz_literal, seconds_between, surrogate_key
 from radiuslens.operators.sequence import latest_per_key
-from radiuslens.plans.cleaning import AREA, RADIUS, TS, dedupe_purchases
+from radiuslens.plans.cleaning import AREA, PURCHASE_ORDERING, RADIUS, TS, dedupe_purchases
 from radiuslens.session import new_work_dir
 from radiuslens.sources.store import TableStore, sync_schema
 from radiuslens.sources.tables import PURCHASE_COLUMNS, RawTables
@@ -83,15 +83,10 @@ def radius_log_run(store: TableStore, raw_log: DataFrame, run_at: dt.datetime,
 # ---------------------------------------------------------------- purchases
 
 
-def purchase_version_order(df: DataFrame):
-    return [F.col("ingested_at"), F.col("end_amount_with_vat_eur"), F.col("time_received"), F.col("time_delivered"),
-            F.col("dropoff_distance_straight_line_metres"), F.col(AREA)]
-
-
 def keyed_purchase_rows(rows: DataFrame) -> DataFrame:
     """One row per purchase id (latest ingested version), six columns plus the receipt day."""
     latest = latest_per_key(rows.where(F.col("purchase_id").isNotNull()).select(*PURCHASE_COLUMNS, "ingested_at"),
-                            ["purchase_id"], purchase_version_order(rows))
+                            ["purchase_id"], PURCHASE_ORDERING)
     return latest.select(*PURCHASE_COLUMNS, F.to_date("time_received").alias("received_day"))
 
 
@@ -121,8 +116,7 @@ def run_daily(load, store: TableStore, raw: DataFrame, runs: list[dt.datetime])
 def latest_updates(updates: DataFrame) -> DataFrame:
     """One correction per purchase id: latest ``updated_at``, then larger amount, then larger tip."""
     cols = [c for c in updates.columns if c != "updated_at"]
-    order = [F.col("updated_at"), F.col("end_amount_with_vat_eur"), F.col("tip_amount_eur"),
-             F.col("time_received"), F.col("time_delivered"), F.col(AREA)]
+    order = ["updated_at", "end_amount_with_vat_eur", "tip_amount_eur", "time_received", "time_delivered", AREA]
     best = latest_per_key(updates.select(*cols, "updated_at"), ["purchase_id"], order)
     return best.select(*cols)
 

@@ -19,6 +19,7 @@ from radiuslens.plans.cleaning import AREA, RADIUS, TS, clean_radius_log, dedupe
 from radiuslens.plans.defaults import DEFAULT, RadiusHistory, default_radius
 from radiuslens.plans.mart import MartInputs, hourly_reductions, hourly_revenue
 from radiuslens.plans.reductions import events_with_defaults
+from radiuslens.session import materialize
 from radiuslens.sources.tables import RawTables
 
 QUANTILE_ACCURACY = 10_000
@@ -178,9 +179,12 @@ def _event_states(history: RadiusHistory) -> DataFrame:
 
 
 def purchases_against_log(history: RadiusHistory, purchases: DataFrame) -> DataFrame:
-    """Purchases with the latest event at or before their receipt as struct ``ev``."""
+    """Purchases with the latest event at or before their receipt as struct ``ev``.
+
+    The lookup reads its points more than once, so the purchases are computed and written first.
+    """
     return as_of_lookup(
-        purchases, _event_states(history), AREA, "time_received", TS,
+        materialize(purchases), _event_states(history), AREA, "time_received", TS,
         [RADIUS, DEFAULT, "next_ts", "is_radius_reduction", "run_until", "covered_until"], out="ev",
     )
 

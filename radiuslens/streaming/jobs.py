@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from radiuslens.functions import hour_index, surrogate_key
 from radiuslens.operators.grid import HOUR
 from radiuslens.operators.sequence import latest_per_key
-from radiuslens.plans.cleaning import AREA, RADIUS, TS, purchase_ordering
+from radiuslens.plans.cleaning import AREA, PURCHASE_ORDERING, RADIUS, TS
 from radiuslens.sources import landing
 from radiuslens.sources.store import TableStore
 from radiuslens.sources.tables import PURCHASE_COLUMNS
@@ -46,7 +46,7 @@ def run_stream(spark: SparkSession, source_dir: str, schema: StructType, checkpo
 
 
 def upsert_latest(store: TableStore, table: str, batch: DataFrame, key: Sequence[str],
-                  ordering: Sequence[Column], partition_col: str, partition_may_move: bool = True) -> list[str]:
+                  ordering: Sequence[str | Column], partition_col: str, partition_may_move: bool = True) -> list[str]:
     """Upsert ``batch`` keeping, per key, the larger of the stored and arriving versions by
     ``ordering``; applying the same rows twice leaves the table unchanged. Returns the partitions
     rewritten: those of the arriving rows and, when a key's partition may move, of its stored version."""
@@ -72,7 +72,7 @@ def purchases_upsert_handler(store: TableStore) -> Callable[[DataFrame, int], No
         rows = batch.where(F.col("purchase_id").isNotNull()).select(*PURCHASE_COLUMNS, "ingested_at")
         rows = rows.withColumn("received_day", F.to_date("time_received"))
         store.append("purchases_set_aside", batch.where(F.col("purchase_id").isNull()).withColumn("batch_id", F.lit(batch_id)), f"batch-{batch_id}")
-        upsert_latest(store, "purchases", rows, ["purchase_id"], purchase_ordering(rows), "received_day")
+        upsert_latest(store, "purchases", rows, ["purchase_id"], PURCHASE_ORDERING, "received_day")
 
     return handle
 
@@ -116,7 +116,7 @@ def hourly_revenue_handler(store: TableStore) -> Callable[[DataFrame, int], None
             F.col("purchase_id").isNotNull() & F.col(AREA).isNotNull() & F.col("time_received").isNotNull()
             & (F.col("ingested_at") < hour + F.expr(f"INTERVAL {LATENESS_HOURS + 1} HOURS"))
         ).select(*PURCHASE_COLUMNS, "ingested_at").withColumn("received_day", F.to_date("time_received"))
-        days = upsert_latest(store, "counted", counted, ["purchase_id"], purchase_ordering(counted), "received_day")
+        days = upsert_latest(store, "counted", counted, ["purchase_id"], PURCHASE_ORDERING, "received_day")
         if days:
             rows = store.read("counted", days)
             hourly = rows.groupBy(hour_index("time_received").alias(HOUR), AREA).agg(
