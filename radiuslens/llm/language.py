@@ -99,8 +99,11 @@ def train(labelled: DataFrame, key: str, text: str, label: str, per_language: in
     rows = labelled.where(F.col(label).isNotNull() & F.col(text).isNotNull()).select(
         F.col(key).alias("key"), F.col(label).cast("string").alias("label"), F.col(text).alias("text")
     )
-    order = Window.partitionBy("label").orderBy(F.xxhash64("key"), "key")
-    chosen = rows.select("key", "label", F.row_number().over(order).alias("rank")).where(F.col("rank") <= per_language)
+    # First the best of each part of a language, then of these, so no task ranks a whole language.
+    chosen = rows.select("key", "label", F.xxhash64("key").alias("order"))
+    for parts in (["label", F.pmod("order", F.lit(64))], ["label"]):
+        rank = F.row_number().over(Window.partitionBy(*parts).orderBy("order", "key"))
+        chosen = chosen.withColumn("rank", rank).where(F.col("rank") <= per_language).drop("rank")
 
     def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
