@@ -16,7 +16,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -253,26 +252,36 @@ def read_vocabulary(counts: DataFrame) -> Vocabulary:
     )
 
 
-def train_network(texts: DataFrame, vocabulary: Vocabulary) -> Network:
+def training_rounds(training: DataFrame, key: str) -> list[DataFrame]:
+    """The texts of each round, dealt to tasks by key and text, so copies under other keys spread out."""
+    chosen = training.where(F.pmod(F.xxhash64("text"), F.lit(NETWORK_SHARE)) == 0).select("text", F.xxhash64(key, "text").alias("h"))
+    shards = shards_for(chosen.count(), SHARD_ROWS * ROUNDS)
+    rounds = [chosen.where(F.pmod("h", F.lit(ROUNDS)) == r) for r in range(ROUNDS)]
+    return [part.repartition(shards, "h").sortWithinPartitions("h", "text").select("text") for part in rounds]
+
+
+def train_network(training: DataFrame, key: str, vocabulary: Vocabulary) -> Network:
     """Average, per round, of the networks that the tasks trained on their documents."""
     short = np.zeros(SHORT_LIST)
     inside = vocabulary.ids < SHORT_LIST
     short[vocabulary.ids[inside]] = vocabulary.counts[inside]
     net = Network.from_counts(short, vocabulary.tokens - vocabulary.short_tokens)
-    spark = texts.sparkSession
-    chosen = materialize(texts.select("text").where(F.pmod(F.xxhash64("text"), F.lit(NETWORK_SHARE)) == 0).withColumn("h", F.xxhash64("text", F.lit(1))))
-    shards = shards_for(chosen.count(), SHARD_ROWS * ROUNDS)
-    for r in range(ROUNDS):
-        shared = spark.sparkContext.broadcast((net, vocabulary))
-
-        def run(rows: pd.DataFrame) -> pd.DataFrame:
-            net, vocabulary = shared.value
-            tokens, lengths = tokens_of(rows.sort_values(["h", "text"])["text"].tolist())
-            learned = train(net, vocabulary.look_up(tokens)[1], lengths, vocabulary.end_id)
-            return pd.DataFrame({"at": np.arange(len(learned.flat())), "value": learned.flat().astype(float), "n": len(tokens)})
-
-        part = chosen.where(F.pmod("h", F.lit(ROUNDS)) == r).withColumn("shard", F.pmod(F.xxhash64("h"), F.lit(shards)))
-        learned = part.groupBy("shard").applyInPandas(run, "at int, value double, n long")
+    for part in training_rounds(training, key):
+        shared = training.sparkSession.sparkContext.broadcast((net, vocabulary))
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            (net, vocabulary), seen = shared.value, 0
+            for batch in batches:
+                bodies = batch.column(0).to_pylist()
+                for a, b in text_chunks(bodies, 8 * STEP_CHARS):
+                    tokens, lengths = tokens_of(bodies[a:b])
+                    net = train(net, vocabulary.look_up(tokens)[1], lengths, vocabulary.end_id)
+                    seen += len(tokens)
+            if seen:
+                flat = net.flat().astype(float)
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat), dtype=np.int32)), pa.array(flat), pa.array(np.full(len(flat), seen))], names=["at", "value", "n"])
+
+        learned = part.mapInArrow(run, "at int, value double, n long")
         mean = learned.groupBy("at").agg((F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("value")).toPandas().sort_values("at")
         if len(mean):
             net = net.with_flat(mean["value"].to_numpy())
@@ -282,15 +291,15 @@ def train_network(texts: DataFrame, vocabulary: Vocabulary) -> Network:
 def score_texts(texts: DataFrame, key: str, text: str, training: DataFrame) -> DataFrame:
     """Log10 probabilities of every text under smoothed word counts and under the recurrent model.
 
-    ``training`` has one column ``text``. Returns ``key``, n_tokens, n_known (tokens that occur in
+    ``training`` has the columns ``key`` and ``text`` too. Returns ``key``, n_tokens, n_known (tokens that occur in
     training), train_tokens, base_score and score. A NULL text is an empty one: its end alone.
     Without training texts every token is unknown. Repeated rows all get their scores.
     """
     spark = texts.sparkSession
-    training = training.select(F.coalesce("text", F.lit("")).alias("text"))
-    counts = materialize(count_words(training))
+    training = training.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
+    counts = materialize(count_words(training.select("text")))
     vocabulary = read_vocabulary(counts)
-    net = train_network(training, vocabulary)
+    net = train_network(training, "key", vocabulary)
     shared = spark.sparkContext.broadcast((net, vocabulary))
     rows = texts.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("content", F.xxhash64("text"))
 
@@ -346,5 +355,5 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of all documents, learned from six sevenths of them."""
     documents = corpus_table(spark, tables_dir, "documents")
     outside = held_out("doc_id", 7, 2)
-    scores = score_texts(documents, "doc_id", "text", documents.where(~outside).select("text"))
+    scores = score_texts(documents, "doc_id", "text", documents.where(~outside))
     return scores.select("doc_id", outside.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

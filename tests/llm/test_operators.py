@@ -162,3 +162,14 @@ def test_recurrent_model_learns_and_its_probabilities_sum_to_one():
     state = np.repeat(np.random.default_rng(1).normal(size=(1, recurrent_lm.STATE)), recurrent_lm.SHORT_LIST + 1, axis=0)
     value, _ = trained.log_likelihood(state.astype(np.float32), np.arange(recurrent_lm.SHORT_LIST + 1))
     assert np.exp(value).sum() == pytest.approx(1, abs=1e-3)
+
+
+def test_copies_of_a_text_are_learned_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(recurrent_lm, "SHARD_ROWS", 20)
+    # Made-up texts, most of them one text under many keys.
+    texts = [f"text {i}" for i in range(64)]
+    copied = spark.createDataFrame([(i, t) for i, t in enumerate(texts * 100)], "doc_id long, text string")
+    rounds = recurrent_lm.training_rounds(copied, "doc_id")
+    spread = [part.withColumn("task", F.spark_partition_id()).groupBy("text").agg(F.countDistinct("task").alias("tasks")) for part in rounds]
+    tasks = [r["tasks"] for part in spread for r in part.collect()]
+    assert tasks and min(tasks) > 1
