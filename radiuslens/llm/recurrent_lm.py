@@ -4,8 +4,8 @@ Word counts come from all training documents. The most frequent words form a sho
 classes of equal size; every other word belongs to one more class. The network predicts the class of
 the next word and the word within its class, so no output layer spans the vocabulary; within the
 last class, words have their smoothed corpus frequency. The model starts from the corpus frequencies
-and learns by truncated backpropagation over a fixed share of the training documents: every task
-trains on its documents, and the weights are averaged.
+and learns by truncated backpropagation over all training documents: every task trains on its
+documents, and the weights are averaged.
 
 Documents are scored as a whole: windows bound the memory, and the state is carried across them.
 """
@@ -35,9 +35,8 @@ LANES = 2048
 TRAINING_LANES = 64
 # Words whose counts every task holds; those of rarer words are joined.
 HEAD_WORDS = 1 << 17
-# One training document in so many also trains the network, and documents per training task.
-NETWORK_SHARE = 16
-SHARD_ROWS = 1000
+# Documents per training task.
+SHARD_ROWS = 4000
 ROUNDS = 2
 RATE = 0.01
 # The end of a document is a token of its own.
@@ -254,8 +253,8 @@ def read_vocabulary(counts: DataFrame) -> Vocabulary:
 
 def training_rounds(training: DataFrame, key: str) -> list[DataFrame]:
     """The texts of each round, dealt to tasks by key and text, so copies under other keys spread out."""
-    chosen = training.where(F.pmod(F.xxhash64("text"), F.lit(NETWORK_SHARE)) == 0).select("text", F.xxhash64(key, "text").alias("h"))
-    shards = shards_for(chosen.count(), SHARD_ROWS * ROUNDS)
+    chosen = training.select("text", F.xxhash64(key, "text").alias("h"))
+    shards = shards_for(training.count(), SHARD_ROWS * ROUNDS)
     rounds = [chosen.where(F.pmod("h", F.lit(ROUNDS)) == r) for r in range(ROUNDS)]
     return [part.repartition(shards, "h").sortWithinPartitions("h", "text").select("text") for part in rounds]
 

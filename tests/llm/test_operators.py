@@ -173,3 +173,10 @@ def test_copies_of_a_text_are_learned_by_several_tasks(spark, monkeypatch):
     spread = [part.withColumn("task", F.spark_partition_id()).groupBy("text").agg(F.countDistinct("task").alias("tasks")) for part in rounds]
     tasks = [r["tasks"] for part in spread for r in part.collect()]
     assert tasks and min(tasks) > 1
+
+
+def test_every_training_document_reaches_the_network(spark):
+    # Made-up texts.
+    texts = frame(spark, [f"text {i}" for i in range(200)])
+    learned = [r["text"] for part in recurrent_lm.training_rounds(texts, "doc_id") for r in part.collect()]
+    assert sorted(learned) == sorted(f"text {i}" for i in range(200))
