@@ -1,17 +1,18 @@
 """Log-likelihood of documents under a gated recurrent language model.
 
-Word counts come from all training documents. The most frequent words form a short list, cut into
-classes of equal size; every other word belongs to one more class. The network predicts the class of
-the next word and the word within its class, so no output layer spans the vocabulary; within the
-last class, words have their smoothed corpus frequency. The model starts from the corpus frequencies
-and learns by truncated backpropagation over all training documents: every task trains on its
-documents, and the weights are averaged.
+Word counts come from all training documents. Words that are frequent enough to learn are cut into
+classes, both more and larger ones the more words there are; every rarer word belongs to one more
+class. The network predicts the class of the next word and the word within its class, so no output
+layer spans the vocabulary; within the last class, words have their smoothed corpus frequency. The
+model starts from the corpus frequencies and learns by truncated backpropagation over all training
+documents: every task trains on its documents, and the weights are averaged.
 
 Documents are scored as a whole: windows bound the memory, and the state is carried across them.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,19 +27,24 @@ from radiuslens.llm.tables import corpus_table, shards_for
 from radiuslens.llm.words import word_hashes
 from radiuslens.session import materialize
 
-CLASSES = 32
-CLASS_WORDS = 32
-SHORT_LIST = CLASSES * CLASS_WORDS
+# A word is learned if it occurs this often, and at least sqrt(tokens) / LIST_GROWTH times. So the list
+# grows with the square root of the corpus, as do the weights that tasks hold and exchange.
+LEAST_COUNT = 5
+LIST_GROWTH = 50
 STATE = 16
 WINDOW = 32
 LANES = 2048
-TRAINING_LANES = 64
+TRAINING_LANES = 512
 # Words whose counts every task holds; those of rarer words are joined.
 HEAD_WORDS = 1 << 17
-# Documents per training task.
-SHARD_ROWS = 4000
+# Documents per training task, and how many more for each learned word: a task's weights stay small
+# beside its texts.
+SHARD_ROWS = 2000
+WORD_ROWS = 0.1
 ROUNDS = 2
-RATE = 0.01
+RATE = 0.2
+# Weights that tasks send in one row.
+BLOCK_ROWS = 4096
 # The end of a document is a token of its own.
 END = 0
 STEP_CHARS = 1_000_000
@@ -50,49 +56,57 @@ def tokens_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.view(np.int64), bounds[1:], END), np.diff(bounds) + 1
 
 
-def _softmax(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Probabilities and log of the sum, by rows."""
-    top = x.max(axis=1, keepdims=True)
-    e = np.exp(x - top)
-    total = e.sum(axis=1, keepdims=True)
-    return e / total, (top + np.log(total))[:, 0]
+def class_edges(words: int) -> np.ndarray:
+    """Where the classes of a list of words start, and its end; classes of rarer words are larger."""
+    classes = math.ceil(math.sqrt(words / 2))
+    return np.unique(np.round(words * np.linspace(0, 1, classes + 1) ** 2).astype(np.int64))
+
+
+def _log_softmax(x: np.ndarray) -> np.ndarray:
+    """Log probabilities by rows, in place."""
+    x -= x.max(axis=1, keepdims=True)
+    x -= np.log(np.exp(x).sum(axis=1, keepdims=True))
+    return x
+
+
+def _with_one(states: np.ndarray) -> np.ndarray:
+    """States with a column of ones, which the last column of an output layer weighs."""
+    return np.hstack([states, np.ones((len(states), 1), np.float32)])
 
 
 @dataclass
 class Network:
-    """Weights by name. Token ids below SHORT_LIST are words of the short list, SHORT_LIST any other."""
+    """Weights by name, each a matrix. Ids below ``words`` are learned words by falling count; ``words``
+    stands for any other."""
 
     weights: dict[str, np.ndarray]
 
+    @property
+    def words(self) -> int:
+        return len(self.weights["word"])
+
     @classmethod
     def from_counts(cls, counts: np.ndarray, other: float) -> "Network":
         """Predicts the corpus frequencies whatever came before, until it is trained."""
         random = np.random.default_rng(7)
-        smoothed = (counts + 0.01).reshape(CLASSES, CLASS_WORDS)
-        small = lambda *shape: random.normal(0, 0.1, shape).astype(np.float32)
+        edges = class_edges(len(counts))
+        total = np.concatenate([[0], np.cumsum(counts)])
+        biased = lambda n: np.hstack([np.zeros((len(n), STATE)), np.log(np.reshape(n, (-1, 1)))])
         weights = {
-            "input": small(SHORT_LIST + 1, 3 * STATE),
-            "state": small(STATE, 3 * STATE),
-            "class": np.zeros((STATE, CLASSES + 1), np.float32),
-            "class_bias": np.log(np.append(smoothed.sum(axis=1), other + 1)),
-            "word": np.zeros((CLASSES, STATE, CLASS_WORDS), np.float32),
-            "word_bias": np.log(smoothed),
+            "embedding": random.normal(0, 0.3, (len(counts) + 1, STATE)),
+            "input": random.normal(0, 0.3, (STATE, 3 * STATE)),
+            "state": random.normal(0, 0.1, (STATE, 3 * STATE)),
+            "class": biased(np.append(np.diff(total[edges]), other + 1)),
+            "word": biased(counts),
         }
         return cls({k: v.astype(np.float32) for k, v in weights.items()})
 
-    def flat(self) -> np.ndarray:
-        return np.concatenate([v.ravel() for v in self.weights.values()])
-
-    def with_flat(self, flat: np.ndarray) -> "Network":
-        ends = np.cumsum([v.size for v in self.weights.values()])[:-1]
-        parts = np.split(flat.astype(np.float32), ends)
-        return Network({k: p.reshape(v.shape) for (k, v), p in zip(self.weights.items(), parts)})
-
     def run(self, previous: np.ndarray, state: np.ndarray, trace: list | None = None) -> np.ndarray:
         """States after each step of (steps, lanes) token ids; ``trace`` keeps what learning needs."""
         states = np.empty((*previous.shape, STATE), np.float32)
-        for t, ids in enumerate(previous):
-            x, s = self.weights["input"][ids], state @ self.weights["state"]
+        inputs = self.weights["embedding"][previous] @ self.weights["input"]
+        for t, x in enumerate(inputs):
+            s = state @ self.weights["state"]
             gates = 1 / (1 + np.exp(-(x[:, : 2 * STATE] + s[:, : 2 * STATE])))
             keep, reset = gates[:, :STATE], gates[:, STATE:]
             new = np.tanh(x[:, 2 * STATE :] + reset * s[:, 2 * STATE :])
@@ -102,36 +116,84 @@ class Network:
             states[t] = state
         return states
 
-    def log_likelihood(self, states: np.ndarray, target: np.ndarray, grads: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
-        """Natural log probability of each target (of its class only, for words off the short list).
+    def log_likelihood(self, states: np.ndarray, target: np.ndarray, learner: "Learner | None" = None) -> tuple[np.ndarray, np.ndarray | None]:
+        """Natural log probability of each target (of its class only, for words that are not learned).
 
-        With ``grads``, adds the output layers' gradients there and returns those of the states.
+        With a ``learner``, trains the output layers and returns the gradients of the states.
         """
-        w, rows = self.weights, np.arange(len(target))
-        of = target // CLASS_WORDS
-        logits = states @ w["class"] + w["class_bias"]
-        p, norm = _softmax(logits)
-        out, back = logits[rows, of] - norm, None
-        if grads is not None:
+        w, rows, edges = self.weights, np.arange(len(target)), class_edges(self.words)
+        # Targets in order, so that each class is a slice.
+        order = np.argsort(target, kind="stable")
+        states, target = _with_one(states)[order], target[order]
+        bounds = np.searchsorted(target, edges)
+        of = np.repeat(np.arange(len(edges)), np.diff(np.append(bounds, len(target))))
+        logs = _log_softmax(states @ w["class"].T)
+        out, back = logs[rows, of], None
+        if learner:
+            p = np.exp(logs)
             p[rows, of] -= 1
-            grads["class"] += states.T @ p
-            grads["class_bias"] += p.sum(axis=0)
-            back = p @ w["class"].T
-        order = np.argsort(of, kind="stable")
-        edges = np.searchsorted(of[order], np.arange(CLASSES + 1))
-        for c in range(CLASSES):
-            at = order[edges[c] : edges[c + 1]]
-            if len(at):
-                word = target[at] % CLASS_WORDS
-                logits = states[at] @ w["word"][c] + w["word_bias"][c]
-                p, norm = _softmax(logits)
-                out[at] += logits[np.arange(len(at)), word] - norm
-                if grads is not None:
-                    p[np.arange(len(at)), word] -= 1
-                    grads["word"][c] += states[at].T @ p
-                    grads["word_bias"][c] += p.sum(axis=0)
-                    back[at] += p @ w["word"][c].T
-        return out, back
+            back = p @ w["class"]
+            learner.step("class", slice(None), p.T @ states)
+        for c in np.flatnonzero(np.diff(bounds)):
+            at, words = slice(bounds[c], bounds[c + 1]), slice(edges[c], edges[c + 1])
+            mine, word = states[at], target[at] - edges[c]
+            logs = _log_softmax(mine @ w["word"][words].T)
+            out[at] += logs[rows[: len(mine)], word]
+            if learner:
+                p = np.exp(logs)
+                p[rows[: len(mine)], word] -= 1
+                back[at] += p @ w["word"][words]
+                learner.step("word", words, p.T @ mine)
+        place = np.argsort(order)
+        return out[place], None if back is None else back[place, :STATE]
+
+
+class Learner:
+    """A network in training. Each row of weights has a rate that falls with the gradients it has seen."""
+
+    def __init__(self, net: Network):
+        self.net = Network({k: v.copy() for k, v in net.weights.items()})
+        self.seen = {k: np.zeros(len(v), np.float32) for k, v in net.weights.items()}
+
+    def step(self, name: str, rows: slice | np.ndarray, gradient: np.ndarray) -> None:
+        self.seen[name][rows] += np.einsum("ij,ij->i", gradient, gradient) / gradient.shape[1]
+        self.net.weights[name][rows] -= RATE * gradient / np.sqrt(1 + self.seen[name][rows])[:, None]
+
+    def train(self, ids: np.ndarray, lengths: np.ndarray, first: int) -> None:
+        """One pass of truncated backpropagation over whole documents, with a step per window."""
+        w = self.net.weights
+        order, starts = np.argsort(-lengths, kind="stable"), starts_of(lengths)
+        # Documents of like length run together; long and short ones take turns.
+        groups = np.random.default_rng(7).permutation(np.arange(0, len(order), TRAINING_LANES))
+        for a in groups:
+            docs = order[a : a + TRAINING_LANES]
+            state = np.zeros((len(docs), STATE), np.float32)
+            for lanes, previous, target, real in _windows(gather_runs(ids, starts[docs], lengths[docs]), lengths[docs], first):
+                trace = []
+                states = self.net.run(previous, state[lanes], trace)
+                state[lanes] = states[-1]
+                back = np.zeros_like(states)
+                back[real] = self.net.log_likelihood(states[real], target[real], self)[1]
+                carry = np.zeros_like(states[0])
+                d_input = np.empty((*previous.shape, 3 * STATE), np.float32)
+                d_state = np.zeros_like(w["state"])
+                for t in reversed(range(len(trace))):
+                    before, keep, reset, new, memory = trace[t]
+                    d = back[t] + carry
+                    d_new = d * (1 - keep) * (1 - new**2)
+                    d_keep = d * (before - new) * keep * (1 - keep)
+                    d_reset = d_new * memory * reset * (1 - reset)
+                    d_input[t] = np.hstack([d_keep, d_reset, d_new])
+                    through = np.hstack([d_keep, d_reset, d_new * reset])
+                    d_state += before.T @ through
+                    carry = d * keep + through @ w["state"].T
+                flat, d_input = previous.ravel(), d_input.reshape(-1, 3 * STATE)
+                by_word = np.argsort(flat, kind="stable")
+                words, at = np.unique(flat[by_word], return_index=True)
+                d_words = np.add.reduceat((d_input @ w["input"].T)[by_word], at, axis=0)
+                self.step("input", slice(None), w["embedding"][flat].T @ d_input)
+                self.step("state", slice(None), d_state)
+                self.step("embedding", words, d_words)
 
 
 def _windows(ids: np.ndarray, lengths: np.ndarray, first: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -161,61 +223,26 @@ def network_scores(net: Network, ids: np.ndarray, lengths: np.ndarray, first: in
     return out
 
 
-def train(net: Network, ids: np.ndarray, lengths: np.ndarray, first: int) -> Network:
-    """One pass of truncated backpropagation over whole documents, with Adam steps per window."""
-    w = {k: v.copy() for k, v in net.weights.items()}
-    net = Network(w)
-    mean, square = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
-    step = 0
-    order, starts = np.argsort(-lengths, kind="stable"), starts_of(lengths)
-    for a in range(0, len(order), TRAINING_LANES):
-        docs = order[a : a + TRAINING_LANES]
-        state = np.zeros((len(docs), STATE), np.float32)
-        for lanes, previous, target, real in _windows(gather_runs(ids, starts[docs], lengths[docs]), lengths[docs], first):
-            grads, trace = {k: np.zeros_like(v) for k, v in w.items()}, []
-            states = net.run(previous, state[lanes], trace)
-            state[lanes] = states[-1]
-            back = np.zeros_like(states)
-            back[real] = net.log_likelihood(states[real], target[real], grads)[1]
-            carry = np.zeros_like(states[0])
-            for t in reversed(range(len(trace))):
-                before, keep, reset, new, memory = trace[t]
-                d = back[t] + carry
-                d_new = d * (1 - keep) * (1 - new**2)
-                d_keep = d * (before - new) * keep * (1 - keep)
-                d_reset = d_new * memory * reset * (1 - reset)
-                np.add.at(grads["input"], previous[t], np.hstack([d_keep, d_reset, d_new]))
-                through = np.hstack([d_keep, d_reset, d_new * reset])
-                grads["state"] += before.T @ through
-                carry = d * keep + through @ w["state"].T
-            step += 1
-            for k, g in grads.items():
-                g /= real.sum()
-                mean[k] += 0.1 * (g - mean[k])
-                square[k] += 0.01 * (g * g - square[k])
-                w[k] -= RATE * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-6)
-    return net
-
-
 @dataclass
 class Vocabulary:
-    """Counts of the head words, sorted by hash; the ids of the short list among them; corpus totals."""
+    """Counts of the head words, sorted by hash; their network ids, ``learned`` for words that are not
+    learned; corpus totals."""
 
     hashes: np.ndarray
     counts: np.ndarray
     ids: np.ndarray
     tokens: int
     words: int
-    short_tokens: int
-    short_words: int
+    learned_tokens: int
+    learned: int
 
     def look_up(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(count, or 0 outside the head; network id) of each token."""
         if not len(self.hashes):
-            return np.zeros(len(tokens), np.int64), np.full(len(tokens), SHORT_LIST)
+            return np.zeros(len(tokens), np.int64), np.full(len(tokens), self.learned)
         at = np.minimum(np.searchsorted(self.hashes, tokens), len(self.hashes) - 1)
         known = self.hashes[at] == tokens
-        return np.where(known, self.counts[at], 0), np.where(known, self.ids[at], SHORT_LIST)
+        return np.where(known, self.counts[at], 0), np.where(known, self.ids[at], self.learned)
 
     @property
     def end_id(self) -> int:
@@ -241,49 +268,70 @@ def read_vocabulary(counts: DataFrame) -> Vocabulary:
     levels = counts.groupBy("n").agg(F.count("*").alias("words")).toPandas().sort_values("n", ascending=False)
     inside = levels["n"][levels["words"].cumsum() <= HEAD_WORDS]
     least = int(inside.min()) if len(inside) else int(levels["n"].max() if len(levels) else 0) + 1
-    head = counts.where(F.col("n") >= least).toPandas().sort_values(["n", "word"], ascending=[False, True])
-    short = head["n"].iloc[:SHORT_LIST]
-    ids = np.minimum(np.arange(len(head)), SHORT_LIST)
+    enough = max(LEAST_COUNT, math.ceil(math.sqrt(totals[0] or 0) / LIST_GROWTH))
+    head = counts.where(F.col("n") >= min(least, enough)).toPandas().sort_values(["n", "word"], ascending=[False, True])
+    learned = head["n"][head["n"] >= enough]
+    ids = np.minimum(np.arange(len(head)), len(learned))
     order = np.argsort(head["word"].to_numpy(np.int64))
     return Vocabulary(
         head["word"].to_numpy(np.int64)[order], head["n"].to_numpy(np.int64)[order], ids[order],
-        int(totals[0] or 0), totals[1], int(short.sum()), len(short),
+        int(totals[0] or 0), totals[1], int(learned.sum()), len(learned),
     )
 
 
-def training_rounds(training: DataFrame, key: str) -> list[DataFrame]:
+def training_rounds(training: DataFrame, key: str, learned: int = 0) -> list[DataFrame]:
     """The texts of each round, dealt to tasks by key and text, so copies under other keys spread out."""
     chosen = training.select("text", F.xxhash64(key, "text").alias("h"))
-    shards = shards_for(training.count(), SHARD_ROWS * ROUNDS)
+    shards = shards_for(training.count(), (SHARD_ROWS + WORD_ROWS * learned) * ROUNDS)
     rounds = [chosen.where(F.pmod("h", F.lit(ROUNDS)) == r) for r in range(ROUNDS)]
     return [part.repartition(shards, "h").sortWithinPartitions("h", "text").select("text") for part in rounds]
 
 
+def _blocks(learner: Learner) -> Iterator[pa.RecordBatch]:
+    """The trained weights and what each row has seen, without blocks that no gradient reached."""
+    for name, values in learner.net.weights.items():
+        for at in range(0, len(values), BLOCK_ROWS):
+            seen = learner.seen[name][at : at + BLOCK_ROWS]
+            if seen.any():
+                columns = [[name], [at], [values[at : at + BLOCK_ROWS].tobytes()], [seen.tobytes()]]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["name", "at", "value", "seen"])
+
+
+def _mean_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The mean of one block over tasks; each row counts by the gradients that it has seen."""
+    total = weight = 0
+    for batch in batches:
+        for row in batch.to_pylist():
+            seen = np.frombuffer(row["seen"], np.float32).astype(float)[:, None] + 1e-12
+            total = total + seen * np.frombuffer(row["value"], np.float32).reshape(len(seen), -1)
+            weight = weight + seen
+    yield pa.RecordBatch.from_arrays([pa.array([row["name"]]), pa.array([row["at"]]), pa.array([(total / weight).astype(np.float32).tobytes()])], names=["name", "at", "value"])
+
+
 def train_network(training: DataFrame, key: str, vocabulary: Vocabulary) -> Network:
     """Average, per round, of the networks that the tasks trained on their documents."""
-    short = np.zeros(SHORT_LIST)
-    inside = vocabulary.ids < SHORT_LIST
-    short[vocabulary.ids[inside]] = vocabulary.counts[inside]
-    net = Network.from_counts(short, vocabulary.tokens - vocabulary.short_tokens)
-    for part in training_rounds(training, key):
+    counts = np.zeros(vocabulary.learned)
+    inside = vocabulary.ids < vocabulary.learned
+    counts[vocabulary.ids[inside]] = vocabulary.counts[inside]
+    net = Network.from_counts(counts, vocabulary.tokens - vocabulary.learned_tokens)
+    for part in training_rounds(training, key, vocabulary.learned):
         shared = training.sparkSession.sparkContext.broadcast((net, vocabulary))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            (net, vocabulary), seen = shared.value, 0
+            net, vocabulary = shared.value
+            learner = Learner(net)
             for batch in batches:
                 bodies = batch.column(0).to_pylist()
                 for a, b in text_chunks(bodies, 8 * STEP_CHARS):
                     tokens, lengths = tokens_of(bodies[a:b])
-                    net = train(net, vocabulary.look_up(tokens)[1], lengths, vocabulary.end_id)
-                    seen += len(tokens)
-            if seen:
-                flat = net.flat().astype(float)
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat), dtype=np.int32)), pa.array(flat), pa.array(np.full(len(flat), seen))], names=["at", "value", "n"])
-
-        learned = part.mapInArrow(run, "at int, value double, n long")
-        mean = learned.groupBy("at").agg((F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("value")).toPandas().sort_values("at")
-        if len(mean):
-            net = net.with_flat(mean["value"].to_numpy())
+                    learner.train(vocabulary.look_up(tokens)[1], lengths, vocabulary.end_id)
+            yield from _blocks(learner)
+
+        blocks = part.mapInArrow(run, "name string, at long, value binary, seen binary")
+        for row in blocks.groupBy("name", "at").applyInArrow(_mean_block, "name string, at long, value binary").collect():
+            weights = net.weights[row["name"]]
+            mean = np.frombuffer(row["value"], np.float32).reshape(-1, weights.shape[1])
+            weights[row["at"] : row["at"] + len(mean)] = mean
     return net
 
 
@@ -311,7 +359,7 @@ def score_texts(texts: DataFrame, key: str, text: str, training: DataFrame) -> D
                 count, ids = vocabulary.look_up(tokens)
                 bounds = np.concatenate([[0], np.cumsum(lengths)])
                 log = np.log10(count + 1.0)
-                columns = [lengths, run_sums((count > 0).astype(np.int64), bounds), run_sums((ids == SHORT_LIST).astype(np.int64), bounds), run_sums(log, bounds), run_sums(log * (ids == SHORT_LIST), bounds), network_scores(net, ids, lengths, vocabulary.end_id) / np.log(10)]
+                columns = [lengths, run_sums((count > 0).astype(np.int64), bounds), run_sums((ids == vocabulary.learned).astype(np.int64), bounds), run_sums(log, bounds), run_sums(log * (ids == vocabulary.learned), bounds), network_scores(net, ids, lengths, vocabulary.end_id) / np.log(10)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), batch.column(2).slice(a, b - a), *map(pa.array, columns)], names=["key", "content", "n_tokens", "known", "other", "log", "other_log", "network"])
 
     def tail(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -339,7 +387,7 @@ def score_texts(texts: DataFrame, key: str, text: str, training: DataFrame) -> D
         scored = scored.withColumns({"found": F.lit(0).cast("long"), "found_log": F.lit(0.0)})
     found_log = F.coalesce("found_log", F.lit(0.0))
     all_log = float(np.log10(vocabulary.tokens + vocabulary.words + 1))
-    other_log = float(np.log10(vocabulary.tokens - vocabulary.short_tokens + vocabulary.words - vocabulary.short_words + 1))
+    other_log = float(np.log10(vocabulary.tokens - vocabulary.learned_tokens + vocabulary.words - vocabulary.learned + 1))
     return scored.select(
         F.col("key").alias(key),
         "n_tokens",

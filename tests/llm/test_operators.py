@@ -153,17 +153,27 @@ def test_fingerprints_follow_order_and_edits():
 
 
 def test_recurrent_model_learns_and_its_probabilities_sum_to_one():
-    net = recurrent_lm.Network.from_counts(np.ones(recurrent_lm.SHORT_LIST), 5)
+    words = 1024
+    net = recurrent_lm.Network.from_counts(np.ones(words), 5)
     ids, lengths = np.tile(np.arange(8), 4000), np.full(40, 800)
-    trained = net
+    learner = recurrent_lm.Learner(net)
     for _ in range(4):
-        trained = recurrent_lm.train(trained, ids, lengths, 0)
+        learner.train(ids, lengths, 0)
+    trained = learner.net
     assert recurrent_lm.network_scores(trained, ids, lengths, 0).sum() > 0.8 * recurrent_lm.network_scores(net, ids, lengths, 0).sum()
-    state = np.repeat(np.random.default_rng(1).normal(size=(1, recurrent_lm.STATE)), recurrent_lm.SHORT_LIST + 1, axis=0)
-    value, _ = trained.log_likelihood(state.astype(np.float32), np.arange(recurrent_lm.SHORT_LIST + 1))
+    state = np.repeat(np.random.default_rng(1).normal(size=(1, recurrent_lm.STATE)), words + 1, axis=0)
+    value, _ = trained.log_likelihood(state.astype(np.float32), np.arange(words + 1))
     assert np.exp(value).sum() == pytest.approx(1, abs=1e-3)
 
 
+def test_learned_words_and_their_classes_grow_with_the_vocabulary(spark):
+    counts = spark.range(1, 5001).select(F.col("id").alias("word"), F.lit(20).cast("long").alias("n"))
+    few, many = (recurrent_lm.read_vocabulary(counts.where(F.col("word") <= n)) for n in (500, 5000))
+    assert (few.learned, many.learned) == (500, 5000)
+    few, many = (np.diff(recurrent_lm.class_edges(v.learned)) for v in (few, many))
+    assert len(many) > 2 * len(few) and many.max() > 2 * few.max()
+
+
 def test_copies_of_a_text_are_learned_by_several_tasks(spark, monkeypatch):
     monkeypatch.setattr(recurrent_lm, "SHARD_ROWS", 20)
     # Made-up texts, most of them one text under many keys.
