@@ -74,3 +74,11 @@ def test_odd_pages_and_vectors(spark, tmp_path):
         table = spark.createDataFrame(vectors, "vec_id long, embedding array<double>, label int").withColumn("node", F.lit(1))
         table.write.parquet(f"{folder}/embeddings.parquet")
         assert vector_neighbours.near_duplicate_vectors(spark, folder).count() == len(vectors)
+
+
+def test_near_copies_share_no_training_sequence(spark, tmp_path):
+    # Made-up texts: pairs that differ in their last word, each text from a source of its own.
+    texts = [" ".join(f"w{i}x{k}" for k in range(40)) + end for i in range(10) for end in (" a", " b")]
+    folder = stored(spark, tmp_path, [(i, t, "en", f"s{i}", len(t)) for i, t in enumerate(texts)])
+    bins = {r["doc_id"]: r["bin_id"] for r in packing.packed_documents(spark, folder).collect()}
+    assert len(bins) == 20 and all(bins[i] != bins[i + 1] for i in range(0, 20, 2))
