@@ -16,8 +16,13 @@ from radiuslens.session import broadcast_if_small, new_work_dir
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language: those with no text or no letters."""
+    """Drop documents without a language: those with no text or no letters.
+
+    If no document is labelled, there is no language to tell, and all texts with letters stay.
+    """
     model = language.train(docs.where(F.col("doc_id").isNotNull()), "doc_id", "text", "lang")
+    if not model.languages:
+        return docs.where(language.has_letters(F.col("text")))
     found = language.language_of(spark, F.col("text"), model)["lang_pred"]
     return docs.where(found != language.UNDETERMINED)
 

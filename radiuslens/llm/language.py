@@ -154,6 +154,16 @@ def language_of(spark: SparkSession, text: Column, model: KernelModel) -> Column
     return run(text)
 
 
+def has_letters(text: Column) -> Column:
+    """Whether a text has any letter; a NULL one has none."""
+
+    @F.pandas_udf("boolean")
+    def run(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: any(c.isalpha() for c in t or "")).astype(bool)
+
+    return run(text)
+
+
 def held_out(key: str, folds: int, fold: int) -> Column:
     """Whether a row belongs to the fold that no model learns from; NULL keys do not."""
     return F.coalesce(F.crc32(F.col(key).cast("string")) % folds == fold, F.lit(False))

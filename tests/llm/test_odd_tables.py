@@ -82,3 +82,9 @@ def test_near_copies_share_no_training_sequence(spark, tmp_path):
     folder = stored(spark, tmp_path, [(i, t, "en", f"s{i}", len(t)) for i, t in enumerate(texts)])
     bins = {r["doc_id"]: r["bin_id"] for r in packing.packed_documents(spark, folder).collect()}
     assert len(bins) == 20 and all(bins[i] != bins[i + 1] for i in range(0, 20, 2))
+
+
+def test_pipeline_keeps_documents_when_none_is_labelled(spark, tmp_path):
+    rows = [(i, text, None, source, n) for i, text, _, source, n in ROWS]
+    found = {r["doc_id"] for r in corpus_pipeline.run(spark, stored(spark, tmp_path, rows)).collect()}
+    assert found == {r[0] for r in ROWS} - {2, 3, 4}
