@@ -2,7 +2,8 @@
 
 Texts are cut into pre-tokens by character class. The distinct pre-tokens of a batch are held in one
 flat array of symbols; in each round every pre-token merges all places of its own lowest-ranked
-pair at once, until none has a pair left. The symbols that survive are the tokens.
+pair at once, until none has a pair left. The symbols that survive are the tokens. Very long
+pre-tokens are merged through the queues of :mod:`long_words`, so they take time in proportion to their length.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from radiuslens.llm.long_words import LONG_WORD, merge_long_words
 from radiuslens.llm.ragged import code_points, distinct_slices, run_sums, starts_of, text_chunks, utf8_offsets
 from radiuslens.llm.tables import corpus_table
 
@@ -113,6 +115,12 @@ class BytePairs:
 def merged_lengths(pretokens: list[bytes], pairs: BytePairs) -> np.ndarray:
     """How many symbols of each pre-token survive all merges."""
     left = np.array([len(p) for p in pretokens], np.int64)
+    long = left > LONG_WORD
+    if long.any():
+        symbols = pairs.byte_ids[np.frombuffer(b"".join(p for p, is_long in zip(pretokens, long) if is_long), np.uint8)]
+        _, left[long] = merge_long_words(symbols, left[long], pairs)
+        left[~long] = merged_lengths([p for p, is_long in zip(pretokens, long) if not is_long], pairs)
+        return left
     symbols = pairs.byte_ids[np.frombuffer(b"".join(pretokens), np.uint8)]
     owner = np.repeat(np.arange(len(pretokens)), left)
     while len(symbols) > 1:
