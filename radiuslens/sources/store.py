@@ -10,6 +10,7 @@ partitions that hold changed keys; untouched partitions keep their files.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import uuid
 from collections.abc import Callable
@@ -68,6 +69,24 @@ class _Fs:
         return False
 
 
+class Snapshot:
+    """A table as one manifest describes it; later writes don't change what it reads."""
+
+    def __init__(self, store: "TableStore", name: str, manifest: dict):
+        self._store, self._name = store, name
+        self.parts = manifest["parts"]
+        self.schema = StructType.fromJson(json.loads(manifest["schema"]))
+
+    def read(self, partitions: list[str] | None = None) -> DataFrame:
+        """The table, or only the listed partitions."""
+        keys = sorted(self.parts) if partitions is None else [p for p in sorted(set(partitions)) if p in self.parts]
+        return self._store._read_folders(self._name, self.schema, [self.parts[k] for k in keys])
+
+    def since(self, first: dt.date) -> DataFrame:
+        """A table partitioned by day from ``first`` on; rows without a day are left out."""
+        return self.read([p for p in self.parts if p != "null" and p >= first.isoformat()])
+
+
 class TableStore:
     """Named tables below ``root`` (a folder on the cluster's shared storage)."""
 
@@ -121,12 +140,13 @@ class TableStore:
 
     def read(self, name: str, partitions: list[str] | None = None) -> DataFrame | None:
         """The current table (or only the listed partitions); None when it was never written."""
+        current = self.snapshot(name)
+        return current.read(partitions) if current else None
+
+    def snapshot(self, name: str) -> Snapshot | None:
+        """The current table, to be read as it is now whatever is written later; None when it was never written."""
         m = self._manifest(name)
-        if m is None:
-            return None
-        schema = StructType.fromJson(json.loads(m["schema"]))
-        keys = sorted(m["parts"]) if partitions is None else [p for p in sorted(set(partitions)) if p in m["parts"]]
-        return self._read_folders(name, schema, [m["parts"][k] for k in keys])
+        return Snapshot(self, name, m) if m else None
 
     def _read_folders(self, name: str, schema: StructType, folders: list[str]) -> DataFrame:
         if not folders:
@@ -157,6 +177,10 @@ class TableStore:
                 parts[value] = f"{version}/{child}"
         return parts
 
+    def staged(self, name: str, df: DataFrame, partition_col: str) -> tuple[StructType, str, dict[str, str]]:
+        """:meth:`stage` with what else :meth:`swap` has to know."""
+        return df.schema, partition_col, self.stage(name, df, partition_col)
+
     def replace(self, name: str, df: DataFrame, partition_col: str | None = None,
                 check: Callable[[DataFrame], None] | None = None) -> None:
         """Replace the whole table with ``df``. ``check`` gets the written rows before anyone else can
