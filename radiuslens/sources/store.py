@@ -94,37 +94,40 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._fs = _Fs(spark, self.root)
+        self._numbers: dict[str, int] = {}
 
     # -------------------------------------------------------------- manifest
 
     def _dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _versions(self, name: str) -> list[int]:
+    def _latest(self, name: str) -> int:
+        """The number of the newest manifest, 0 before the first. Manifests are never removed, so the
+        folder is listed once and later only asked for the next number."""
         folder = self._dir(name)
-        if not self._fs.exists(folder):
-            return []
-        return sorted(
-            int(n[len(MANIFEST_PREFIX):-len(".json")])
-            for n in self._fs.list_files(folder)
-            if n.startswith(MANIFEST_PREFIX) and n.endswith(".json")
-        )
+        if name not in self._numbers:
+            files = self._fs.list_files(folder) if self._fs.exists(folder) else []
+            self._numbers[name] = max(
+                (int(n[len(MANIFEST_PREFIX):-len(".json")]) for n in files if n.startswith(MANIFEST_PREFIX) and n.endswith(".json")),
+                default=0,
+            )
+        number = self._numbers[name]
+        while self._fs.exists(self._manifest_path(name, number + 1)):
+            number += 1
+        self._numbers[name] = number
+        return number
 
     def _manifest_path(self, name: str, version: int) -> str:
         return f"{self._dir(name)}/{MANIFEST_PREFIX}{version:010d}.json"
 
     def _manifest(self, name: str) -> dict | None:
-        versions = self._versions(name)
-        if not versions:
-            return None
-        return json.loads(self._fs.read_text(self._manifest_path(name, versions[-1])))
+        number = self._latest(name)
+        return json.loads(self._fs.read_text(self._manifest_path(name, number))) if number else None
 
     def _publish(self, name: str, schema: StructType, partition_col: str | None, parts: dict[str, str]) -> None:
         """Publish a new manifest as the next numbered file; earlier manifests stay as history."""
         manifest = json.dumps({"schema": schema.json(), "partition_col": partition_col, "parts": parts}, sort_keys=True)
-        versions = self._versions(name)
-        following = (versions[-1] + 1) if versions else 1
-        if not self._fs.write_text_new(self._manifest_path(name, following), manifest):
+        if not self._fs.write_text_new(self._manifest_path(name, self._latest(name) + 1), manifest):
             raise RuntimeError(f"table {name} was changed by another writer")
 
     def exists(self, name: str) -> bool:
