@@ -9,6 +9,7 @@ rewriting only the days that change. A rerun with the same inputs changes nothin
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,12 +53,11 @@ def since_cutoff(source: DataFrame, ts: str, cutoff: dt.datetime | None, keep_nu
     return source.where(selected | F.col(ts).isNull()) if keep_null else source.where(selected)
 
 
-def store_high_water(store: TableStore, table: str, ts: str) -> dt.datetime | None:
-    """Newest ``ts`` of a day-partitioned table, read from its newest non-empty day only."""
+def store_high_water(store: TableStore, table: str) -> dt.datetime | None:
+    """Midnight of the newest day in a day-partitioned table. The lookback counts from that day, so the
+    names of the partitions tell all it needs and no row is read."""
     days = [d for d in store.partitions(table) if d != "null"]
-    if not days:
-        return None
-    return newest(store.read(table, [days[-1]]), ts)
+    return dt.datetime.fromisoformat(days[-1]) if days else None
 
 
 # ---------------------------------------------------------------- radius log
@@ -74,10 +74,19 @@ def radius_log_run(store: TableStore, raw_log: DataFrame, run_at: dt.datetime,
                    backfill_from: dt.datetime | None = None) -> list[str]:
     """One incremental run of the keyed radius log; returns the days rewritten."""
     seen = raw_log.where(F.col("ingested_at") < ntz_literal(run_at))
-    cutoff = lookback_cutoff(store_high_water(store, LOG_TABLE, TS), backfill_from)
+    cutoff = lookback_cutoff(store_high_water(store, LOG_TABLE), backfill_from)
     delta = keyed_radius_rows(since_cutoff(seen, TS, cutoff))
-    # The key hashes the event time, so a key never changes day.
-    return store.upsert(LOG_TABLE, delta, [EVENT_ID], "event_day", partition_may_move=False)
+    stored = store.snapshot(LOG_TABLE)
+    if stored is None or cutoff is None:
+        store.replace(LOG_TABLE, delta, "event_day")
+        return store.partitions(LOG_TABLE)
+    # The key hashes the event time, so a key never changes day: all that can change are the days from the
+    # cutoff on, and one write does the whole upsert.
+    days = [d for d in stored.parts if d >= cutoff.date().isoformat()]
+    merged = stored.read(days).join(delta.select(EVENT_ID), EVENT_ID, "left_anti").unionByName(delta)
+    staged = store.staged(LOG_TABLE, merged, "event_day")
+    store.swap(LOG_TABLE, *staged, days)
+    return sorted({*days, *staged[2]})
 
 
 # ---------------------------------------------------------------- purchases
@@ -93,7 +102,7 @@ def keyed_purchase_rows(rows: DataFrame) -> DataFrame:
 def purchases_run(store: TableStore, raw_purchases: DataFrame, run_at: dt.datetime,
                   backfill_from: dt.datetime | None = None) -> list[str]:
     seen = raw_purchases.where(F.col("ingested_at") < ntz_literal(run_at))
-    cutoff = lookback_cutoff(store_high_water(store, PURCHASE_TABLE, "time_received"), backfill_from)
+    cutoff = lookback_cutoff(store_high_water(store, PURCHASE_TABLE), backfill_from)
     # No cutoff can place a purchase without a receive time, so a backfill run, which exists to
     # recover what daily runs missed, takes those rows too.
     delta = keyed_purchase_rows(since_cutoff(seen, "time_received", cutoff, keep_null=backfill_from is not None))
@@ -181,10 +190,7 @@ def incremental_radius_log_job(spark, tables_dir):
 
 
 def backfill_radius_log_job(spark, tables_dir):
-    raw = RawTables(spark, tables_dir).radius_log
-    store = TableStore(spark, new_work_dir(spark, "backfill-radius-log"))
-    run_daily(radius_log_run, store, raw, daily_runs(RUNS_FROM, RUNS_UNTIL))
-    radius_log_run(store, raw, BACKFILL_RUN, backfill_from=BACKFILL_FROM)
+    store, _ = _backfilled_log(spark, tables_dir)
     return _log_out(store)
 
 
@@ -214,17 +220,22 @@ def apply_purchase_updates_job(spark, tables_dir):
     return store.read(PURCHASE_TABLE).drop("received_day")
 
 
+def _backfilled_log(spark, tables_dir) -> tuple[TableStore, DataFrame]:
+    raw = RawTables(spark, tables_dir).radius_log
+    store = TableStore(spark, new_work_dir(spark, "backfill-radius-log"))
+    run_daily(radius_log_run, store, raw, daily_runs(RUNS_FROM, RUNS_UNTIL))
+    before = _log_out(store)
+    radius_log_run(store, raw, BACKFILL_RUN, backfill_from=BACKFILL_FROM)
+    return store, before
+
+
 def late_arrivals_report_job(spark, tables_dir):
-    raw = RawTables(spark, tables_dir)
-    log_store = TableStore(spark, new_work_dir(spark, "late-arrivals-log"))
-    run_daily(radius_log_run, log_store, raw.radius_log, daily_runs(RUNS_FROM, RUNS_UNTIL))
-    log_before = _log_out(log_store)
-    radius_log_run(log_store, raw.radius_log, BACKFILL_RUN, backfill_from=BACKFILL_FROM)
-    log_after = _log_out(log_store)
-    p_store, p_before = _backfilled_purchases(spark, tables_dir)
-    p_after = _purchases_out(p_store)
-    return late_rows("delivery_radius_log", log_after, log_before, EVENT_ID).unionByName(
-        late_rows("purchases", p_after, p_before, "purchase_id")
+    """The two loads don't depend on each other, so their runs are worked off side by side."""
+    with ThreadPoolExecutor(2) as pool:
+        log, purchases = pool.submit(_backfilled_log, spark, tables_dir), pool.submit(_backfilled_purchases, spark, tables_dir)
+        (log_store, log_before), (purchase_store, purchases_before) = log.result(), purchases.result()
+    return late_rows("delivery_radius_log", _log_out(log_store), log_before, EVENT_ID).unionByName(
+        late_rows("purchases", _purchases_out(purchase_store), purchases_before, "purchase_id")
     )
 
 

@@ -184,6 +184,10 @@ class TableStore:
         """:meth:`stage` with what else :meth:`swap` has to know."""
         return df.schema, partition_col, self.stage(name, df, partition_col)
 
+    def read_staged(self, name: str, staged: tuple[StructType, str, dict[str, str]]) -> DataFrame:
+        """Rows from :meth:`staged` that aren't published yet."""
+        return self._read_folders(name, staged[0], sorted(staged[2].values()))
+
     def replace(self, name: str, df: DataFrame, partition_col: str | None = None,
                 check: Callable[[DataFrame], None] | None = None) -> None:
         """Replace the whole table with ``df``. ``check`` gets the written rows before anyone else can
