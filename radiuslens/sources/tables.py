@@ -7,9 +7,11 @@ filters into the Parquet scan.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
     IntegerType,
@@ -20,6 +22,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from radiuslens.functions import ntz_literal
+
 RADIUS_LOG = "delivery_radius_log"
 PURCHASES = "purchases"
 PURCHASE_UPDATES = "purchase_updates"
@@ -94,19 +98,25 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 class RawTables:
-    """The raw tables of one data folder, read lazily."""
+    """The raw tables of one data folder, read lazily; with ``arrived_before``, only the log rows and
+    purchases that had arrived by then."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, arrived_before: dt.datetime | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.arrived_before = arrived_before
+
+    def _arrived(self, name: str) -> DataFrame:
+        rows = read_table(self.spark, self.tables_dir, name)
+        return rows if self.arrived_before is None else rows.where(F.col("ingested_at") < ntz_literal(self.arrived_before))
 
     @property
     def radius_log(self) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, RADIUS_LOG)
+        return self._arrived(RADIUS_LOG)
 
     @property
     def purchases(self) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, PURCHASES)
+        return self._arrived(PURCHASES)
 
     @property
     def purchase_updates(self) -> DataFrame:
