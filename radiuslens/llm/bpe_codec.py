@@ -24,7 +24,9 @@ from radiuslens.llm.ragged import code_points, distinct_slices, gather_runs, run
 from radiuslens.llm.tables import corpus_table
 
 # Ids of words seen before that a worker keeps.
-REMEMBERED_IDS = 4_000_000
+REMEMBERED_IDS = 1_000_000
+# Ids that one vectorised step decodes; bounds a task's memory.
+CHUNK_IDS = 500_000
 
 
 class Vocabulary:
@@ -168,7 +170,8 @@ class Codec:
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[str]:
         """The text of each run of ids; bytes that are no UTF-8 become replacement characters."""
         v = self.vocabulary
-        data = gather_runs(v.bytes, v.starts[ids], v.sizes[ids]).tobytes()
+        parts = [ids[a : a + CHUNK_IDS] for a in range(0, len(ids), CHUNK_IDS)]
+        data = b"".join(gather_runs(v.bytes, v.starts[part], v.sizes[part]).tobytes() for part in parts)
         ends = np.cumsum(run_sums(v.sizes[ids], np.concatenate([[0], np.cumsum(counts)]))).tolist()
         return [data[a:b].decode("utf-8", "replace") for a, b in zip([0, *ends[:-1]], ends)]
 
@@ -186,10 +189,11 @@ def encode_texts(texts: DataFrame, key: str, text: str, vocabulary_path: str) ->
         codec = Codec(vocabulary.value)
         for batch in batches:
             rows = batch.column(1).to_pylist()
-            done = [codec.encode(rows[a:b]) for a, b in text_chunks(rows)]
-            ids = np.concatenate([np.zeros(0, np.int32), *[i.astype(np.int32) for i, _ in done]])
-            bounds = np.cumsum(np.concatenate([[0], *[n for _, n in done]])).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(bounds, pa.array(ids))], names=[key, "ids"])
+            for a, b in text_chunks(rows):
+                ids, counts = codec.encode(rows[a:b])
+                bounds = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
+                lists = pa.ListArray.from_arrays(bounds, pa.array(ids, pa.int32()))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), lists], names=[key, "ids"])
 
     kind = texts.schema[key].dataType.simpleString()
     return texts.select(key, text).mapInArrow(run, f"`{key}` {kind}, ids array<int>")
