@@ -215,14 +215,32 @@ def decode_ids(encoded: DataFrame, key: str, vocabulary_path: str) -> DataFrame:
     return encoded.select(key, "ids").mapInArrow(run, f"`{key}` {kind}, ids array<int>, text string")
 
 
+def round_trips(texts: DataFrame, key: str, text: str, vocabulary_path: str) -> DataFrame:
+    """What :func:`decode_ids` gives for :func:`encode_texts`, in one pass that holds only a few texts at a time."""
+    vocabulary = texts.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary_path))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = Codec(vocabulary.value)
+        for batch in batches:
+            rows = batch.column(1).to_pylist()
+            for a, b in text_chunks(rows):
+                ids, counts = codec.encode(rows[a:b])
+                bounds = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
+                lists = pa.ListArray.from_arrays(bounds, pa.array(ids, pa.int32()))
+                decoded = pa.array(codec.decode(ids, counts), pa.string())
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), lists, decoded], names=[key, "ids", "text"])
+
+    kind = texts.schema[key].dataType.simpleString()
+    return texts.select(key, text).mapInArrow(run, f"`{key}` {kind}, ids array<int>, text string")
+
+
 def document_round_trips(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document encoded and decoded again: its number of tokens and the digests of its ids and of the decoded text.
 
     ``tokenizer_dir`` defaults to the folder in TOKENIZER_DIR.
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    encoded = encode_texts(corpus_table(spark, tables_dir, "documents"), "doc_id", "text", path)
-    return decode_ids(encoded, "doc_id", path).select(
+    return round_trips(corpus_table(spark, tables_dir, "documents"), "doc_id", "text", path).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -62,6 +62,9 @@ def test_a_million_letters_without_a_blank_take_seconds(path, library, letters):
 def test_digests_of_stored_documents(spark, tmp_path, path, library):
     rows = [(1, "one two  two", 0), (1, "one two  two", 0), (2, None, 0), (3, "", 0), (None, "é<|endoftext|>", 0)]
     spark.createDataFrame(rows, "doc_id long, text string, ids int").write.parquet(f"{tmp_path}/documents.parquet")
+    stored = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    in_two_steps = bpe_codec.decode_ids(bpe_codec.encode_texts(stored, "doc_id", "text", path), "doc_id", path)
+    assert sorted(in_two_steps.collect(), key=str) == sorted(bpe_codec.round_trips(stored, "doc_id", "text", path).collect(), key=str)
     got = sorted(map(tuple, bpe_codec.document_round_trips(spark, str(tmp_path)).collect()), key=str)
     digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
     expected = []
