@@ -2,12 +2,14 @@
 
 The pieces stand in a double-array trie. A Viterbi search over it, run for all distinct words of a
 batch at once, finds the segmentation with the highest sum of log scores; characters without a
-piece fall back to byte pieces. Blanks are encoded as the white-space marker and come back on
+piece fall back to byte pieces. Words of hundreds of characters are searched one by one, in time that
+grows with their length. Blanks are encoded as the white-space marker and come back on
 decoding, so decoding gives the exact text.
 """
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Iterator
 
@@ -22,6 +24,9 @@ from radiuslens.llm.tables import corpus_table
 MARKER = 0x2581
 # How much worse than the worst piece a character is that has none.
 UNKNOWN_PENALTY = 10.0
+# Words of more characters than this are segmented one by one: few words are so long, and steps over
+# arrays of few words cost more than a plain loop.
+LONG_WORD = 256
 
 
 class DoubleArrayTrie:
@@ -90,6 +95,13 @@ class PieceModel:
         self.out_bytes = np.frombuffer(b"".join(out), np.uint8)
         self.out_lengths = np.array([len(b) for b in out], np.int64)
         self.out_starts = starts_of(self.out_lengths)
+        self._lists: tuple[list, ...] | None = None
+
+    def lists(self) -> tuple[list, ...]:
+        """The trie's base, check and pieces, and the scores, as lists, which plain loops read faster."""
+        if self._lists is None:
+            self._lists = tuple(a.tolist() for a in (self.trie.base, self.trie.check, self.trie.piece, self.scores))
+        return self._lists
 
 
 def segment(points: np.ndarray, lengths: np.ndarray, model: PieceModel) -> tuple[np.ndarray, np.ndarray]:
@@ -143,6 +155,30 @@ def segment(points: np.ndarray, lengths: np.ndarray, model: PieceModel) -> tuple
     return piece, size
 
 
+def segment_long(codes: list[int], model: PieceModel) -> tuple[list[int], list[int]]:
+    """What :func:`segment` finds for one word, given by its character codes."""
+    base, check, pieces, scores = model.lists()
+    n, unknown = len(codes), model.unknown
+    best = [0.0] + [-math.inf] * n
+    piece, size = [-1] * n, [1] * n
+    for s in range(n):
+        score, node, single = best[s], 0, False
+        for end in range(s, n):
+            code = codes[end]
+            below = base[node] + code
+            if not code or check[below] != node:
+                break
+            node, found = below, pieces[below]
+            if found >= 0:
+                single |= end == s
+                to = score + scores[found]
+                if to > best[end + 1]:
+                    best[end + 1], piece[end], size[end] = to, found, end + 1 - s
+        if not single and score + unknown > best[s + 1]:
+            best[s + 1], piece[s], size[s] = score + unknown, -1, 1
+    return piece, size
+
+
 def encode_words(words: list[bytes], model: PieceModel) -> tuple[np.ndarray, np.ndarray]:
     """Piece ids of all words, one word after the other, and how many each word has."""
     joined = b"".join(words).decode()
@@ -150,10 +186,21 @@ def encode_words(words: list[bytes], model: PieceModel) -> tuple[np.ndarray, np.
     lengths = np.array([len(w.decode()) for w in words], np.int64)
     # Blanks become markers; markers in the text become a code that no piece has.
     marked = np.where(points == 32, MARKER, np.where(points == MARKER, 0, points))
-    piece, size = segment(marked, lengths, model)
     starts = starts_of(lengths)
+    piece, size = np.empty(len(points), np.int64), np.empty(len(points), np.int64)
     on_path = np.zeros(len(points), bool)
-    at, word_start = starts + lengths - 1, starts
+    long = lengths > LONG_WORD
+    short = np.repeat(~long, lengths)
+    piece[short], size[short] = segment(marked[short], lengths[~long], model)
+    for a, n in zip(starts[long].tolist(), lengths[long].tolist()):
+        found, sizes = segment_long(model.codes[marked[a : a + n]].tolist(), model)
+        piece[a : a + n] = found
+        end, path = n - 1, []
+        while end >= 0:
+            path.append(a + end)
+            end -= sizes[end]
+        on_path[path] = True
+    at, word_start = (starts + lengths - 1)[~long], starts[~long]
     while len(at):
         on_path[at] = True
         at = at - size[at]

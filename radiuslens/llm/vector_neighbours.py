@@ -48,8 +48,9 @@ class MultiIndex:
         for part, centres in zip((unit[:, :half], unit[:, half:]), self.centres):
             apart = (part**2).sum(1)[:, None] + (centres**2).sum(1) - 2 * part @ centres.T
             own = apart.argmin(axis=1)
-            between = np.sqrt(np.maximum(((centres[own][:, None] - centres) ** 2).sum(2), 1e-24))
-            way = np.maximum(0, apart - apart.min(axis=1, keepdims=True)) / (2 * between)
+            lengths = (centres**2).sum(1)
+            between = np.sqrt(np.maximum(lengths[:, None] + lengths - 2 * centres @ centres.T, 1e-24))
+            way = np.maximum(0, apart - apart.min(axis=1, keepdims=True)) / (2 * between[own])
             way[np.arange(len(own)), own] = 0
             nearest.append(own)
             ways.append(way**2)
@@ -105,8 +106,9 @@ def fit_indexes(vectors: DataFrame) -> dict[int, MultiIndex]:
     return out
 
 
-def _deal(vectors: DataFrame, limit: float) -> DataFrame:
-    """Each vector once as a member of its cell and once for every cell that it visits."""
+def _deal(vectors: DataFrame, limit: float, deviations: float | None) -> DataFrame:
+    """Each vector once as a member of its cell, with the list of cells that it visits, and once for every
+    such cell, with its own cell as the only one in the list."""
     shared = vectors.sparkSession.sparkContext.broadcast(fit_indexes(vectors))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,23 +118,45 @@ def _deal(vectors: DataFrame, limit: float) -> DataFrame:
                 part = batch.take(pa.array(np.flatnonzero(lengths == d)))
                 index = shared.value[int(d)]
                 nearest, ways = index.bounds(_unit(part.column("embedding")))
-                rows, cells = index.visits(ways, limit * DEVIATIONS**2 / d)
+                rows, cells = index.visits(ways, limit * (1 if deviations is None else min(1, deviations**2 / d)))
+                home = nearest[0] * len(index.centres[1]) + nearest[1]
                 take = np.concatenate([np.arange(part.num_rows), rows])
-                cell = np.concatenate([nearest[0] * len(index.centres[1]) + nearest[1], cells])
+                cell = np.concatenate([home, cells])
+                visited = np.concatenate([cells[np.argsort(rows, kind="stable")], home[rows]])
+                listed = np.concatenate([np.bincount(rows, minlength=part.num_rows), np.ones(len(rows), np.int64)])
+                others = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(listed)), pa.int32()), pa.array(visited, pa.int64()))
                 out = part.take(pa.array(take))
-                yield pa.RecordBatch.from_arrays([*out.columns, pa.array(cell, pa.int64()), pa.array(np.arange(len(take)) < part.num_rows)], names=[*out.schema.names, "cell", "member"])
+                yield pa.RecordBatch.from_arrays(
+                    [*out.columns, pa.array(cell, pa.int64()), pa.array(np.arange(len(take)) < part.num_rows), others],
+                    names=[*out.schema.names, "cell", "member", "others"],
+                )
 
     schema = ", ".join(f"{n} {t}" for n, t in vectors.dtypes)
-    return vectors.mapInArrow(run, f"{schema}, cell long, member boolean")
+    return vectors.mapInArrow(run, f"{schema}, cell long, member boolean, others array<long>")
 
 
-def linked_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def _visits_back(visitors: pd.DataFrame, members: pd.DataFrame) -> np.ndarray:
+    """For each visitor and member whether the member visits the visitor's cell too."""
+    homes, which = np.unique(np.array([o[0] for o in visitors["others"]]), return_inverse=True)
+    cells = np.concatenate(members["others"].tolist())
+    owner = np.repeat(np.arange(len(members)), [len(o) for o in members["others"]])
+    at = np.minimum(np.searchsorted(homes, cells), len(homes) - 1)
+    known = homes[at] == cells
+    visits = np.zeros((len(homes), len(members)), bool)
+    visits[at[known], owner[known]] = True
+    return visits[which]
+
+
+def linked_vectors(vectors: DataFrame, similarity: float = SIMILARITY, deviations: float | None = DEVIATIONS) -> DataFrame:
     """How many others each vector links with, and its component.
 
     ``vectors`` has vec_id, embedding and label. Two vectors link when their labels are equal, their
     lengths are equal and their cosine is at least ``similarity``. A vector that is NULL, zero or
     empty, or holds NULL or non-finite components, or has no label, links with nothing. Equal
     vectors are indexed once, however many rows hold them. Rows with a NULL id have no component.
+
+    ``deviations`` is how far the search goes, in standard deviations of a random move. None makes it
+    exact: every cell that can hold a neighbour is visited. A link found from one end counts for both.
     """
     rows = vectors.select(
         "vec_id",
@@ -144,7 +168,7 @@ def linked_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFr
     usable = rows.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & whole)
     distinct = materialize(usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
     # Unit vectors with this cosine are sqrt(2 - 2 cosine) apart.
-    dealt = materialize(_deal(distinct, 2 - 2 * similarity))
+    dealt = materialize(_deal(distinct, 2 - 2 * similarity, deviations))
     place = ["label", "length", "cell"]
     dealt = dealt.withColumn("length", F.size("embedding"))
     sizes = dealt.groupBy(*place).agg(
@@ -156,7 +180,7 @@ def linked_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFr
     blocks = F.when(F.col("member"), spread("v", lambda i: F.struct(mine("m").alias("x"), i.alias("y")))).otherwise(
         spread("m", lambda i: F.struct(i.alias("x"), mine("v").alias("y")))
     )
-    met = dealt.join(sizes, place).select(*place, "node", "copies", "embedding", "member", F.explode(blocks).alias("block"))
+    met = dealt.join(sizes, place).select(*place, "node", "copies", "embedding", "member", "others", F.explode(blocks).alias("block"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         members, visitors = group[group["member"]], group[~group["member"]]
@@ -165,13 +189,15 @@ def linked_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFr
         a, b = visitors["node"].to_numpy(), members["node"].to_numpy()
         near = (_unit(visitors["embedding"]) @ _unit(members["embedding"]).T >= similarity) & (a[:, None] != b)
         count = near @ members["copies"].to_numpy()
+        # A member that does not visit the visitor's cell meets it only here.
+        count_back = visitors["copies"].to_numpy() @ (near & ~_visits_back(visitors, members))
         seen, found = near.any(axis=1), near.any(axis=0)
         near, n = near[np.ix_(seen, found)], int(seen.sum())
         nodes = np.concatenate([a[seen], b[found]])
         links = nodes[:, None] == nodes
         links[:n, n:] |= near
         links[n:, :n] |= near.T
-        return pd.DataFrame({"node": nodes, "root": smallest_reachable(links, nodes), "links": np.concatenate([count[seen], np.zeros(len(nodes) - n, np.int64)])})
+        return pd.DataFrame({"node": nodes, "root": smallest_reachable(links, nodes), "links": np.concatenate([count[seen], count_back[found]])})
 
     pairs = materialize(met.groupBy(*place, "block").applyInPandas(compare, "node long, root long, links long"))
     components = connected_components(pairs.select(F.col("node").alias("a"), F.col("root").alias("b")))

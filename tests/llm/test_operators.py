@@ -60,6 +60,17 @@ def test_pieces_decode_to_the_text_and_score_best(spark):
     assert model.scores[ids].sum() == pytest.approx(best[len(word)])
 
 
+def test_long_words_get_the_pieces_of_the_search_in_step(monkeypatch):
+    model = unigram.PieceModel(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    random.seed(5)
+    texts = ["".join(random.choices("abcdeXYZ019+/é中\U0001f600▁", k=n)) for n in (257, 900, 40)] + ["a" * 700, "one two " + "the" * 200]
+    ids, n = unigram.encode_texts(texts, model)
+    assert unigram.decode_ids(ids, n, model) == texts
+    monkeypatch.setattr(unigram, "LONG_WORD", 10_000)
+    in_step, m = unigram.encode_texts(texts, model)
+    assert ids.tolist() == in_step.tolist() and n.tolist() == m.tolist()
+
+
 def test_secrets_are_found_once_per_blob_and_masked(spark):
     # Made-up credentials in the shapes that the rules look for.
     texts = ["password = hunter22 and token=ab token:abcdef", "k AKIA" + "A1" * 8, "é " + "0f" * 12, None, "", "token=token:abcdefg"]
@@ -118,6 +129,23 @@ def test_vector_links_equal_all_pairs(spark):
     assert found == {i: int(n) - 1 for i, n in enumerate(near.sum(axis=1))} | dict.fromkeys(range(900, 905), 0)
 
 
+@pytest.mark.parametrize("deviations, recall", [(vector_neighbours.DEVIATIONS, 0.9), (None, 1.0)])
+def test_vector_links_over_many_cells_count_for_both_ends(spark, deviations, recall):
+    """Neighbours that differ mostly along a few directions are the hardest for the search."""
+    random_ = np.random.default_rng(6)
+    spread = np.array([1.0] * 6 + [0.05] * 26)
+    base = random_.normal(size=(1500, 32)) * spread
+    values = np.concatenate([base, base + random_.normal(size=base.shape) * spread * 0.12, base[:50]])
+    rows = spark.createDataFrame([(i, v, 1) for i, v in enumerate(values.tolist())], "vec_id long, embedding array<double>, label int")
+    found = {r["vec_id"]: r["n_links"] for r in vector_neighbours.linked_vectors(rows, deviations=deviations).collect()}
+    unit = values / np.linalg.norm(values, axis=1, keepdims=True)
+    near = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    got = np.array([found[i] for i in range(len(values))])
+    assert (got <= near).all() and got.sum() >= recall * near.sum()
+    # Each link has two ends.
+    assert got.sum() % 2 == 0
+
+
 def test_archives_give_back_every_payload_and_skip_by_header(spark):
     warc.register(spark)
     pages = spark.createDataFrame([(1, "u", "héllo\r\n\r\nx"), (2, None, None), (3, "v\r\nX: y", "héllo\r\n\r\nx"), (4, "w", "")], "page_id long, url string, html string")
