@@ -8,13 +8,14 @@ replayed after a failure or restart changes nothing, and results do not depend o
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from radiuslens.functions import hour_index, surrogate_key
+from radiuslens.functions import hour_index, ntz_literal, surrogate_key
 from radiuslens.operators.grid import HOUR
 from radiuslens.operators.sequence import latest_per_key
 from radiuslens.plans.cleaning import AREA, PURCHASE_ORDERING, RADIUS, TS
@@ -45,19 +46,28 @@ def run_stream(spark: SparkSession, source_dir: str, schema: StructType, checkpo
     query.awaitTermination()
 
 
+def touched_partitions(store: TableStore, table: str, batch: DataFrame, key: Sequence[str], partition_col: str,
+                       partition_may_move: bool = True) -> list[str]:
+    """The partitions that an upsert of ``batch`` rewrites: those of the arriving rows and, when a key's
+    partition may move, of its stored version."""
+    homes = batch.select(partition_col)
+    if partition_may_move and store.exists(table):
+        stored = store.read(table).select(*key, partition_col)
+        homes = homes.union(stored.join(batch.select(*key), list(key), "left_semi").select(partition_col))
+    return sorted("null" if r[0] is None else str(r[0]) for r in homes.distinct().collect())
+
+
 def upsert_latest(store: TableStore, table: str, batch: DataFrame, key: Sequence[str],
-                  ordering: Sequence[str | Column], partition_col: str, partition_may_move: bool = True) -> list[str]:
+                  ordering: Sequence[str | Column], partition_col: str, partition_may_move: bool = True,
+                  touched: list[str] | None = None) -> list[str]:
     """Upsert ``batch`` keeping, per key, the larger of the stored and arriving versions by
     ``ordering``; applying the same rows twice leaves the table unchanged. Returns the partitions
-    rewritten: those of the arriving rows and, when a key's partition may move, of its stored version."""
+    rewritten; ``touched`` gives them where :func:`touched_partitions` has found them before."""
     if not store.exists(table):
         store.replace(table, latest_per_key(batch, list(key), list(ordering)), partition_col)
         return store.partitions(table)
-    homes = batch.select(partition_col)
-    if partition_may_move:
-        stored = store.read(table).select(*key, partition_col)
-        homes = homes.union(stored.join(batch.select(*key), list(key), "left_semi").select(partition_col))
-    touched = sorted("null" if r[0] is None else str(r[0]) for r in homes.distinct().collect())
+    if touched is None:
+        touched = touched_partitions(store, table, batch, key, partition_col, partition_may_move)
     if touched:
         candidates = store.read(table, touched).unionByName(batch)
         store.replace_partitions(table, latest_per_key(candidates, list(key), list(ordering)), touched)
@@ -104,30 +114,76 @@ def stream_radius_log_upsert(spark, source_dir, schema, work: TableStore, checkp
 # ---------------------------------------------------------------- hourly revenue with a lateness bound
 
 
+def _received_hour() -> Column:
+    return F.to_date("time_received").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour("time_received"))
+
+
+def _hourly(counted: DataFrame) -> DataFrame:
+    rows = counted.groupBy(hour_index("time_received").alias(HOUR), AREA).agg(
+        F.min(_received_hour()).alias("period_start"),
+        F.sum(F.coalesce(F.col("end_amount_with_vat_eur").cast("decimal(18,2)"), F.lit(0))).cast("double").alias("revenue"),
+        F.count(F.lit(1)).alias("purchase_count"),
+    )
+    return rows.withColumn("day", F.to_date("period_start")).drop(HOUR)
+
+
+def _changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What must be added to each hour of ``old`` to give ``new``."""
+    signed = new.withColumn("_sign", F.lit(1)).unionByName(old.withColumn("_sign", F.lit(-1)))
+    return signed.groupBy("period_start", AREA).agg(
+        F.sum(F.col("_sign") * F.col("revenue").cast("decimal(18,2)")).cast("double").alias("revenue_change"),
+        F.sum(F.col("_sign") * F.col("purchase_count")).alias("purchase_count_change"),
+    ).where("revenue_change <> 0 OR purchase_count_change <> 0")
+
+
 def hourly_revenue_handler(store: TableStore) -> Callable[[DataFrame, int], None]:
     """Count a purchase version for hour ``h`` only if it arrived within 48 hours after the hour
-    ended; keep the latest counted version per id, and re-aggregate the days it touched. Versions
-    arriving after their hour's bound are dropped, so an hour stops changing once the newest
-    arrival is 49 hours past its start.
+    ended; keep the latest counted version per id, and re-aggregate the days it touched.
+
+    An hour is final once the newest arrival is 49 hours past its start. It is then written to
+    ``final_hourly_revenue``, once. A purchase that later moves out of a final hour gives a row in
+    ``revenue_corrections``: what to add to the published figures. ``hourly_revenue`` holds every
+    hour as it stands, open ones too.
+
+    A batch first records the days it touches and the newest arrival in ``revenue_batches``, and
+    writes its corrections before it changes the hours, so a batch repeated after a stop goes on
+    where it ended.
     """
+    bound = F.expr(f"INTERVAL {LATENESS_HOURS + 1} HOURS")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        hour = F.to_date("time_received").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour("time_received"))
+        label = f"batch-{batch_id}"
         counted = batch.where(
             F.col("purchase_id").isNotNull() & F.col(AREA).isNotNull() & F.col("time_received").isNotNull()
-            & (F.col("ingested_at") < hour + F.expr(f"INTERVAL {LATENESS_HOURS + 1} HOURS"))
+            & (F.col("ingested_at") < _received_hour() + bound)
         ).select(*PURCHASE_COLUMNS, "ingested_at").withColumn("received_day", F.to_date("time_received"))
-        days = upsert_latest(store, "counted", counted, ["purchase_id"], PURCHASE_ORDERING, "received_day")
+
+        earlier = [b for b in store.partitions("revenue_batches") if b != label]
+        before = store.read("revenue_batches", earlier).agg(F.max("newest_arrival")).first()[0] if earlier else None
+        if label not in store.partitions("revenue_batches"):
+            days = touched_partitions(store, "counted", counted, ["purchase_id"], "received_day")
+            newest = batch.agg(F.max("ingested_at")).first()[0]
+            newest = max((t for t in (before, newest) if t is not None), default=None)
+            store.append("revenue_batches", store.spark.createDataFrame([(days, newest)], "days array<string>, newest_arrival timestamp_ntz"), label)
+        days, newest = store.read("revenue_batches", [label]).first()
+
         if days:
-            rows = store.read("counted", days)
-            hourly = rows.groupBy(hour_index("time_received").alias(HOUR), AREA).agg(
-                F.min(hour).alias("period_start"),
-                F.sum(F.coalesce(F.col("end_amount_with_vat_eur").cast("decimal(18,2)"), F.lit(0))).cast("double").alias("revenue"),
-                F.count(F.lit(1)).alias("purchase_count"),
-            ).withColumn("day", F.to_date("period_start"))
-            if store.exists("hourly_revenue"):
-                store.replace_partitions("hourly_revenue", hourly.drop(HOUR), days)
+            upsert_latest(store, "counted", counted, ["purchase_id"], PURCHASE_ORDERING, "received_day", touched=days)
+            hourly = _hourly(store.read("counted", days))
+            if not store.exists("hourly_revenue"):
+                store.replace("hourly_revenue", hourly, "day")
             else:
-                store.replace("hourly_revenue", hourly.drop(HOUR), "day")
+                if before is not None and label not in store.partitions("revenue_corrections"):
+                    was_final = F.col("period_start") + bound <= ntz_literal(before)
+                    store.append("revenue_corrections", _changes(store.read("hourly_revenue", days).where(was_final), hourly.where(was_final)), label)
+                store.replace_partitions("hourly_revenue", hourly, days)
+        if newest is not None and newest != before and store.exists("hourly_revenue"):
+            now_final = F.col("period_start") + bound <= ntz_literal(newest)
+            hours = store.read("hourly_revenue")
+            if before is not None:
+                first = before - dt.timedelta(hours=LATENESS_HOURS + 1)
+                hours = store.snapshot("hourly_revenue").since(first.date()).where(F.col("period_start") > ntz_literal(first))
+            store.append("final_hourly_revenue", hours.where(now_final).drop("day"), label)
 
     return handle
 
