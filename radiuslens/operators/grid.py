@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from radiuslens.functions import hour_index, minute_index, ntz_literal
+from radiuslens.functions import hour_index, minute_index
 from radiuslens.session import broadcast_if_small
 
 HOUR = "hour_idx"
@@ -39,20 +39,25 @@ class HourGrid:
         return self._checked
 
     def since(self, start: dt.datetime) -> "HourGrid":
-        """The hours from ``start`` (a whole hour) on, without reading or counting the calendar again."""
+        """The hours from ``start`` (a whole hour) on, without reading or counting the calendar again.
+
+        Plans for different starts share their compiled code: Spark writes numbers and times into the
+        code, but not texts and decimals, so the start is compared as text and clips as a decimal.
+        """
         later = copy(self)
-        later.hours = self.hours.where(F.col("period_start") >= ntz_literal(start))
-        later._checked = self.indexed().where(F.col("period_start") >= ntz_literal(start))
+        from_start = F.col("period_start").cast("string") >= start.isoformat(sep=" ")
+        later.hours = self.hours.where(from_start)
+        later._checked = self.indexed().where(from_start)
         if self.lo is not None:
             later.lo = max(self.lo, int((start - dt.datetime(1970, 1, 1)).total_seconds() // 3600))
         return later
 
     def clip(self, start: Column, end: Column) -> tuple[Column, Column]:
-        lo = F.lit(self.lo if self.lo is not None else 0).cast("long")
+        lo = F.lit(self.lo if self.lo is not None else 0).cast("decimal(20,0)")
         hi = F.lit(self.hi if self.hi is not None else 0).cast("long")
         # greatest/least skip NULLs, so a NULL bound must stay NULL explicitly.
         both = start.isNotNull() & end.isNotNull()
-        return F.when(both, F.greatest(start, lo)), F.when(both, F.least(end, hi))
+        return F.when(both, F.greatest(start.cast("decimal(20,0)"), lo).cast("long")), F.when(both, F.least(end, hi))
 
 
 def explode_hours(df: DataFrame, grid: HourGrid, start_idx: Column, end_idx: Column) -> DataFrame:
