@@ -40,3 +40,11 @@ def test_lookback_filter_reaches_the_scan(spark):
 def test_projection_prunes_columns(spark):
     text = plan_text(reports.minutes_between_job(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<time_received:timestamp_ntz,time_delivered:timestamp_ntz>" in text
+
+
+def test_purchases_are_shuffled_once_before_they_are_sorted(spark):
+    """From the scan up: reading, the shuffle, and only then sorting and combining versions."""
+    steps = plan_text(cleaning.dedupe_purchases_job(spark, data_dir("sf0.001"))).splitlines()
+    shuffles = [n for n, step in enumerate(steps) if "Exchange" in step]
+    assert len(shuffles) == 1
+    assert not [step for step in steps[shuffles[0]:] if "Sort" in step or "Aggregate" in step]
